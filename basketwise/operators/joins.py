@@ -1,0 +1,43 @@
+"""Join helpers with size-checked broadcasting.
+
+A broadcast hint skips the shuffle of the large side, but it must never be
+placed on a table whose size grows with the data.  ``broadcast_if_bounded``
+counts the rows that bound the small side (with an early-stopping limit) and
+hints the broadcast only when the bound holds; otherwise the join stays a
+shuffle join, where adaptive execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Product-level tables are broadcast up to this many rows (a few dozen bytes
+# each, so well under the default broadcast size limit).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_bounded(
+    small: DataFrame, bound: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """``broadcast(small)`` when ``bound`` has at most ``max_rows`` distinct rows.
+
+    ``bound`` is a cheap projection whose distinct rows bound the row count of
+    ``small`` -- for a per-product aggregate, the product ids of the input
+    lines.  Counting it costs one narrow scan with partial aggregation.
+    """
+    if row_count_at_most(bound.distinct(), max_rows):
+        return F.broadcast(small)
+    return small
+
+
+def broadcast_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a raw dimension table (catalogue, aisles, departments) if it is small."""
+    if row_count_at_most(dim, max_rows):
+        return F.broadcast(dim)
+    return dim
