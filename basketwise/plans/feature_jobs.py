@@ -6,7 +6,7 @@ tables -- and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketwise.operators import features
@@ -87,11 +87,6 @@ def user_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.user_basket_size(features.order_sizes(d.orders, d.prior))
 
 
-def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-by-product feature table (nulls kept), in one fused plan."""
-    return BasketData(spark, data_dir).uxp
-
-
 def features_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with null one-shot share and recency counts set to 0."""
     return BasketData(spark, data_dir).features
@@ -105,11 +100,6 @@ def head_features(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """
     top = BasketData(spark, data_dir).uxp.orderBy("user_id", "product_id").limit(n)
     return top.select(
-        F.row_number().over(_key_order()).cast("int").alias("row_position"), *features.UXP_COLUMNS
+        F.row_number().over(Window.orderBy("user_id", "product_id")).cast("int").alias("row_position"),
+        *features.UXP_COLUMNS,
     )
-
-
-def _key_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("user_id", "product_id")
