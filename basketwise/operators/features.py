@@ -47,6 +47,9 @@ UXP_COLUMNS = (
     "order_size_avg",
 )
 
+# Product-wide columns: the same value on every row of a product.
+PRODUCT_COLUMNS = ("one_shot_ratio_product", "reorder_ratio", "mean_add_to_cart_order")
+
 # Features that are null when absent and are filled with 0 before modelling.
 FILLED_FEATURES = ("one_shot_ratio_product", "times_last5", "times_last5_ratio")
 
@@ -202,28 +205,8 @@ def build_uxp(
        null-key partition); partial aggregation keeps a product that sits in
        most baskets from creating a hot partition.
     """
-    o = orders.select("order_id", "user_id", "order_number")
-    joined = lines.join(o, "order_id", "left")
-    totals = orders.groupBy("user_id").agg(
-        F.max("order_number").cast("int").alias("total_orders"),
-        F.count(F.lit(1)).alias("n_orders"),
-    )
-    back = F.col("total_orders") - F.col("order_number") + 1
-    recent = F.count_if(back <= RECENT_ORDERS)
-    pairs = (
-        joined.filter(F.col("user_id").isNotNull())
-        .repartition("user_id")
-        .join(totals, "user_id")
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.count(F.lit(1)).alias("uxp_total_bought"),
-            F.nullif(recent, F.lit(0)).alias("times_last5"),
-            F.max("total_orders").alias("total_orders"),
-            F.min("order_number").cast("int").alias("first_order_number"),
-            F.max("n_orders").alias("n_orders"),
-            *_rate_sums(),
-        )
-    )
+    joined = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id", "left")
+    pairs = _pair_aggregates(joined.filter(F.col("user_id").isNotNull()), orders)
     unknown = (
         joined.filter(F.col("user_id").isNull())
         .groupBy("product_id")
@@ -249,12 +232,45 @@ def build_uxp(
     )
     if product_ids is not None:
         products = broadcast_if_bounded(products, product_ids)
-    user_lines = F.sum("uxp_total_bought").over(Window.partitionBy("user_id"))
+    return _with_user_values(pairs).join(products, "product_id", "left").select(*UXP_COLUMNS)
+
+
+def _pair_aggregates(known: DataFrame, orders: DataFrame) -> DataFrame:
+    """One aggregation per (user, product) over lines of known orders (user-clustered)."""
+    totals = orders.groupBy("user_id").agg(
+        F.max("order_number").cast("int").alias("total_orders"),
+        F.count(F.lit(1)).alias("n_orders"),
+    )
+    back = F.col("total_orders") - F.col("order_number") + 1
+    recent = F.count_if(back <= RECENT_ORDERS)
     return (
-        pairs.withColumn("times_last5_ratio", F.col("times_last5") / F.lit(float(RECENT_ORDERS)))
-        .withColumn("order_size_avg", user_lines / F.col("n_orders"))
-        .join(products, "product_id", "left")
-        .select(*UXP_COLUMNS)
+        known.repartition("user_id")
+        .join(totals, "user_id")
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("uxp_total_bought"),
+            F.nullif(recent, F.lit(0)).alias("times_last5"),
+            F.max("total_orders").alias("total_orders"),
+            F.min("order_number").cast("int").alias("first_order_number"),
+            F.max("n_orders").alias("n_orders"),
+            *_rate_sums(),
+        )
+    )
+
+
+def _with_user_values(pairs: DataFrame) -> DataFrame:
+    """Adds the recency share and the user's mean basket size (a window on the user clustering)."""
+    user_lines = F.sum("uxp_total_bought").over(Window.partitionBy("user_id"))
+    return pairs.withColumn(
+        "times_last5_ratio", F.col("times_last5") / F.lit(float(RECENT_ORDERS))
+    ).withColumn("order_size_avg", user_lines / F.col("n_orders"))
+
+
+def user_pair_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The per-user and per-pair feature columns, without the product-wide ones."""
+    known = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id")
+    return _with_user_values(_pair_aggregates(known, orders)).select(
+        *[c for c in UXP_COLUMNS if c not in PRODUCT_COLUMNS]
     )
 
 
