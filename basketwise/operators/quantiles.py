@@ -43,7 +43,7 @@ def exact_quantiles(
     counts = {c: summary[f"n{i}"] for i, c in enumerate(columns)}
     splits = []
     for i, _ in enumerate(columns):
-        inner = sorted({b for b in (summary[f"b{i}"] or []) if b is not None})
+        inner = sorted({b for b in (summary[f"b{i}"] or []) if b is not None}) or [0.0]
         splits.append([float("-inf"), *inner, float("inf")])
     tagged = Bucketizer(
         splitsArray=splits,
