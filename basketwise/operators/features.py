@@ -192,7 +192,9 @@ def build_uxp(
     size of the product-level table; when given and small enough, that table
     is broadcast back.  Without it the join strategy is left to the planner.
 
-    Plan, with the line table shuffled once by order_id and once by user_id:
+    Plan, with the line table shuffled once by order_id and once by user_id,
+    and the pair table materialised once (``checkpoint`` into the shared
+    checkpoint folder, which also cuts the lineage of the expensive part):
 
     1. lines left-join orders inside their shared order_id clustering;
     2. lines of known orders are clustered by user_id and joined to per-user
@@ -206,11 +208,28 @@ def build_uxp(
        most baskets from creating a hot partition.
     """
     joined = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id", "left")
-    pairs = _pair_aggregates(joined.filter(F.col("user_id").isNotNull()), orders)
+    known = _with_user_values(_pair_aggregates(joined.filter(F.col("user_id").isNotNull()), orders))
     unknown = (
         joined.filter(F.col("user_id").isNull())
         .groupBy("product_id")
-        .agg(F.lit(0).cast("long").alias("buyers"), F.lit(0).cast("long").alias("one_shot"), *_rate_sums())
+        .agg(*_rate_sums())
+        .select(
+            F.lit(None).cast("long").alias("user_id"),
+            "product_id",
+            *[F.lit(None).cast(known.schema[c].dataType).alias(c) for c in _PAIR_VALUES],
+            *_RATE_SUMS,
+        )
+    )
+    # One materialisation serves both consumers (the pair rows and the
+    # product table); without it each consumer prunes columns differently and
+    # re-runs its own shuffles of the line table.
+    both = known.select("user_id", "product_id", *_PAIR_VALUES, *_RATE_SUMS).unionByName(unknown).checkpoint()
+    pairs = both.filter(F.col("user_id").isNotNull())
+    unknown = both.filter(F.col("user_id").isNull()).select(
+        "product_id",
+        F.lit(0).cast("long").alias("buyers"),
+        F.lit(0).cast("long").alias("one_shot"),
+        *_RATE_SUMS,
     )
     from_pairs = pairs.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("buyers"),
@@ -232,7 +251,7 @@ def build_uxp(
     )
     if product_ids is not None:
         products = broadcast_if_bounded(products, product_ids)
-    return _with_user_values(pairs).join(products, "product_id", "left").select(*UXP_COLUMNS)
+    return pairs.join(products, "product_id", "left").select(*UXP_COLUMNS)
 
 
 def _pair_aggregates(known: DataFrame, orders: DataFrame) -> DataFrame:
@@ -276,6 +295,15 @@ def user_pair_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 # Per-pair partial sums from which product-level means are assembled.
 _RATE_SUMS = ("reordered_sum", "reordered_n", "cart_sum", "cart_n")
+# Per-pair and per-user values of the fused aggregation.
+_PAIR_VALUES = (
+    "uxp_total_bought",
+    "times_last5",
+    "times_last5_ratio",
+    "total_orders",
+    "first_order_number",
+    "order_size_avg",
+)
 
 
 def _rate_sums() -> list:
