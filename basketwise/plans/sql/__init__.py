@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected results of the queries, stated in SQL (DuckDB dialect).
 
 One file per query, named after it, over the raw tables registered as views
 under their own names.  The files are written independently of the Spark
@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every query that has a reference statement."""
+def expected_result_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every query whose result SQL can state."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
--- basket_f1_per_order: reference statement of the query's result (DuckDB dialect).
+-- basket_f1_per_order: the query's expected result, stated in SQL (DuckDB dialect).
 WITH RECURSIVE orders_c AS (
     -- distinct orders, eval_set trimmed of blanks and tabs and lower-cased
     SELECT order_id, user_id, lower(trim(eval_set, ' ' || chr(9))) AS eval_set, order_number,

@@ -1,4 +1,4 @@
--- describe_lines: reference statement of the query's result (DuckDB dialect).
+-- describe_lines: the query's expected result, stated in SQL (DuckDB dialect).
 SELECT 'order_id' AS column_name, count(order_id) AS count, avg(order_id) AS mean, stddev_samp(order_id) AS std,
        CAST(min(order_id) AS DOUBLE) AS min, quantile_cont(order_id, 0.25) AS q25, quantile_cont(order_id, 0.5) AS q50,
        quantile_cont(order_id, 0.75) AS q75, CAST(max(order_id) AS DOUBLE) AS max FROM prior_lines

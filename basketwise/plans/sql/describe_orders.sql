@@ -1,4 +1,4 @@
--- describe_orders: reference statement of the query's result (DuckDB dialect).
+-- describe_orders: the query's expected result, stated in SQL (DuckDB dialect).
 WITH text AS (
     SELECT 'eval_set' AS column_name, sum(n) AS count, count(*) AS "unique",
            arg_min(eval_set, (-n, eval_set)) AS top, max(n) AS freq

@@ -1,4 +1,4 @@
--- distinct_counts_first_orders: reference statement of the query's result (DuckDB dialect).
+-- distinct_counts_first_orders: the query's expected result, stated in SQL (DuckDB dialect).
 WITH first AS (SELECT DISTINCT * FROM basket_orders WHERE order_number = 1)
 SELECT 'order_id' AS column_name, count(DISTINCT order_id) AS distinct_count FROM first
 UNION ALL

@@ -1,4 +1,4 @@
--- ingest_raw_tables: reference statement of the query's result (DuckDB dialect).
+-- ingest_raw_tables: the query's expected result, stated in SQL (DuckDB dialect).
 SELECT 'basket_orders' AS table_name, sum(copies) AS rows_read, sum(copies - 1) AS repeated_rows,
        count(*) FILTER (WHERE coalesce(lower(trim(eval_set, ' ' || chr(9))) NOT IN ('prior', 'train', 'test') OR order_number < 1 OR order_dow NOT BETWEEN 0 AND 6 OR order_hour_of_day NOT BETWEEN 0 AND 23 OR days_since_prior_order NOT BETWEEN 0 AND 30, false)) AS invalid_rows,
        count(*) FILTER (WHERE NOT coalesce(lower(trim(eval_set, ' ' || chr(9))) NOT IN ('prior', 'train', 'test') OR order_number < 1 OR order_dow NOT BETWEEN 0 AND 6 OR order_hour_of_day NOT BETWEEN 0 AND 23 OR days_since_prior_order NOT BETWEEN 0 AND 30, false)) AS rows_written

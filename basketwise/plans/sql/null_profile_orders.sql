@@ -1,4 +1,4 @@
--- null_profile_orders: reference statement of the query's result (DuckDB dialect).
+-- null_profile_orders: the query's expected result, stated in SQL (DuckDB dialect).
 SELECT 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_count FROM basket_orders
 UNION ALL
 SELECT 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_count FROM basket_orders

@@ -1,4 +1,4 @@
--- orphan_lines: reference statement of the query's result (DuckDB dialect).
+-- orphan_lines: the query's expected result, stated in SQL (DuckDB dialect).
 SELECT 'prior_lines' AS line_table, 'unknown_order' AS reason, count(*) AS rows, count(DISTINCT order_id) AS distinct_ids
 FROM prior_lines WHERE order_id NOT IN (SELECT order_id FROM basket_orders)
 UNION ALL

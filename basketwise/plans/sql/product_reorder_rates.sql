@@ -1,4 +1,4 @@
--- product_reorder_rates: reference statement of the query's result (DuckDB dialect).
+-- product_reorder_rates: the query's expected result, stated in SQL (DuckDB dialect).
 WITH prior_c AS (
     -- one row per (order_id, product_id): the smallest non-null cart position wins
     SELECT order_id, product_id, add_to_cart_order, reordered FROM (

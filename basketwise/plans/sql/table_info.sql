@@ -1,4 +1,4 @@
--- table_info: reference statement of the query's result (DuckDB dialect).
+-- table_info: the query's expected result, stated in SQL (DuckDB dialect).
 SELECT 'basket_orders' AS table_name, 'order_id' AS column_name, 1 AS position, 'bigint' AS data_type, count(order_id) AS non_null, count(*) AS rows FROM basket_orders
 UNION ALL
 SELECT 'basket_orders' AS table_name, 'user_id' AS column_name, 2 AS position, 'bigint' AS data_type, count(user_id) AS non_null, count(*) AS rows FROM basket_orders

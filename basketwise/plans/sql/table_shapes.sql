@@ -1,4 +1,4 @@
--- table_shapes: reference statement of the query's result (DuckDB dialect).
+-- table_shapes: the query's expected result, stated in SQL (DuckDB dialect).
 SELECT 'basket_orders' AS table_name, (SELECT count(*) FROM basket_orders) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM basket_orders)) AS distinct_rows, 7 AS columns
 UNION ALL
 SELECT 'prior_lines' AS table_name, (SELECT count(*) FROM prior_lines) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM prior_lines)) AS distinct_rows, 4 AS columns
