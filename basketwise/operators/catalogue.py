@@ -99,3 +99,17 @@ def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     the same rows; ``orderBy(...).limit(n)`` runs as a distributed top-k.
     """
     return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(n)
+
+
+def department_reorder_share(lines: DataFrame, categorized: DataFrame) -> DataFrame:
+    """Per department: categorised lines and the reorder share among their known flags."""
+    per_product = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("reordered").alias("reorders"),
+        F.count("reordered").alias("flagged"),
+    )
+    return (
+        per_product.join(broadcast_dimension(categorized.select("product_id", "department")), "product_id")
+        .groupBy("department")
+        .agg(F.sum("n").alias("lines"), (F.sum("reorders") / F.sum("flagged")).alias("reorder_share"))
+    )

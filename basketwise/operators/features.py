@@ -318,3 +318,29 @@ def _rate_sums() -> list:
 def fill_features(uxp: DataFrame) -> DataFrame:
     """Null one-shot share and recency counts set to 0; other nulls kept."""
     return uxp.na.fill(0, subset=list(FILLED_FEATURES))
+
+
+def user_reorder_profile(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per user with prior orders: orders, lines, distinct products, reorder share, mean gap."""
+    prior = orders.filter(F.col("eval_set") == "prior")
+    per_order = prior.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("prior_orders"),
+        F.avg("days_since_prior_order").alias("mean_days_between_orders"),
+    )
+    per_line = (
+        lines.join(prior.select("order_id", "user_id"), "order_id")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("prior_lines"),
+            F.count_distinct("product_id").alias("distinct_products"),
+            F.avg("reordered").alias("reorder_share"),
+        )
+    )
+    return per_order.join(per_line, "user_id", "left").select(
+        "user_id",
+        "prior_orders",
+        F.coalesce("prior_lines", F.lit(0)).cast("long").alias("prior_lines"),
+        F.coalesce("distinct_products", F.lit(0)).cast("long").alias("distinct_products"),
+        "reorder_share",
+        "mean_days_between_orders",
+    )

@@ -6,7 +6,8 @@ aggregate keeps every distinct value of a group in one task, which does not
 hold up for high-cardinality columns at scale.  Instead:
 
 1. one pass counts each column's values and draws approximate bucket
-   boundaries (``percentile_approx``); the summary is a few thousand numbers;
+   boundaries (``percentile_approx``), about a million rows per bucket; the
+   summary is at most a few ten thousand numbers per column;
 2. ``Bucketizer`` (a binary search on the JVM) tags every value with its
    bucket, each holding about n / buckets rows; one pass counts rows per
    bucket and a running sum over those few counts gives each bucket's first
@@ -22,21 +23,32 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per column: enough that one bucket stays small at any scale.
-DEFAULT_BUCKETS = 1000
+# Rows per bucket to aim for, and the range of bucket counts: the last step
+# orders the distinct values of a few buckets inside one task each, so a
+# bucket must stay small however large the table is.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 200
+MAX_BUCKETS = 20_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for a column of ``rows`` values: about a million rows each, within bounds."""
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))))
 
 
 def exact_quantiles(
-    df: DataFrame, columns: list[str], qs: list[float], buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, columns: list[str], qs: list[float], buckets: int | None = None
 ) -> DataFrame:
     """One row per (column_name, q): the exact interpolated quantile of its non-null values."""
     spark = df.sparkSession
     num = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    if buckets is None:
+        buckets = bucket_count(df.count())
     fractions = [i / buckets for i in range(1, buckets)]
     summary = num.agg(
         *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
         *[
-            F.percentile_approx(c, fractions, 10 * buckets).alias(f"b{i}")
+            F.percentile_approx(c, fractions, 4 * buckets).alias(f"b{i}")
             for i, c in enumerate(columns)
         ],
     ).first()

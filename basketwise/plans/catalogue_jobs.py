@@ -81,3 +81,14 @@ def sample_department_products(
     """A seeded uniform sample of ``n`` products of one catch-all department."""
     members = catalogue.department_members(_categorized(spark, data_dir), (department,))
     return catalogue.sample_rows(members, n, seed, "product_id")
+
+
+def department_reorder_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: distinct prior lines and the share of them that are reorders.
+
+    Lines are reduced per product first (partial aggregation), so the product
+    in most baskets is one row per task before meeting the broadcast catalogue.
+    """
+    d = BasketData(spark, data_dir)
+    cats = catalogue.categorize_products(d.raw.products, d.raw.aisles, d.raw.departments)
+    return catalogue.department_reorder_share(d.prior, cats)

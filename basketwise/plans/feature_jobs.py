@@ -103,3 +103,13 @@ def head_features(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
         F.row_number().over(Window.orderBy("user_id", "product_id")).cast("int").alias("row_position"),
         *features.UXP_COLUMNS,
     )
+
+
+def user_reorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: prior orders and lines, distinct products, reorder share and mean gap.
+
+    One aggregation per user over the lines of known prior orders, joined to
+    one aggregation per user over the orders; both are keyed by user_id.
+    """
+    d = BasketData(spark, data_dir)
+    return features.user_reorder_profile(d.orders, d.prior)

@@ -13,6 +13,7 @@ import hashlib
 from contextlib import contextmanager
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,3 +224,14 @@ def line_level_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
         setting = ", ".join(f"{k}={v}" for k, v in best.setting.items())
         rows.append((family, setting, best.f1, best.accuracy))
     return spark.createDataFrame(rows, "model_family string, best_setting string, f1 double, accuracy double")
+
+
+def reorder_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the saved final model on its labelled training rows."""
+    model, path = saved_reorder_model(spark, data_dir)
+    d = BasketData(spark, data_dir)
+    train = candidates.train_candidates(d.features, d.orders, d.train)
+    scored = model.transform(_standardized_assembled(train, [], "reordered"))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    rows = scored.count()
+    return spark.createDataFrame([(path, rows, float(auc))], "model_path string, rows bigint, auc double")
