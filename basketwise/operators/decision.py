@@ -24,11 +24,29 @@ def mean_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+def decision_partitions(spark) -> int:
+    """Partitions for the per-order decision step.
+
+    The step is CPU-bound (O(n^2) per order) on little data, so partitions
+    sized by bytes would pack it onto a few cores; it gets at least four
+    tasks per core, or the configured shuffle partitions when that is more.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+
+
 def candidate_lists(scores: DataFrame) -> DataFrame:
-    """One row per order: product_ids and probs sorted by p desc, then product_id asc."""
+    """One row per order: product_ids and probs sorted by p desc, then product_id asc.
+
+    Scores are hash-partitioned by order_id into :func:`decision_partitions`
+    partitions; the per-order aggregation reuses that partitioning, so this is
+    the step's only shuffle, and the expected-F1 work downstream spreads over
+    every core.
+    """
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("p")).alias("neg_p"), F.col("product_id"))))
     return (
-        scores.groupBy("order_id")
+        scores.repartition(decision_partitions(scores.sparkSession), "order_id")
+        .groupBy("order_id")
         .agg(ranked.alias("c"))
         .select(
             "order_id",
