@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.operators.joins import broadcast_if_bounded
+from basketwise.sources.sinks import materialize
 
 # Length of the recency window, in orders counted back from the target.
 RECENT_ORDERS = 5
@@ -193,8 +194,8 @@ def build_uxp(
     is broadcast back.  Without it the join strategy is left to the planner.
 
     Plan, with the line table shuffled once by order_id and once by user_id,
-    and the pair table materialised once (``checkpoint`` into the shared
-    checkpoint folder, which also cuts the lineage of the expensive part):
+    and the pair table written once as parquet into the shared workspace
+    (which also cuts the lineage of the expensive part):
 
     1. lines left-join orders inside their shared order_id clustering;
     2. lines of known orders are clustered by user_id and joined to per-user
@@ -220,10 +221,13 @@ def build_uxp(
             *_RATE_SUMS,
         )
     )
-    # One materialisation serves both consumers (the pair rows and the
-    # product table); without it each consumer prunes columns differently and
-    # re-runs its own shuffles of the line table.
-    both = known.select("user_id", "product_id", *_PAIR_VALUES, *_RATE_SUMS).unionByName(unknown).checkpoint()
+    # One written copy serves both consumers (the pair rows and the product
+    # table); without it each consumer prunes columns differently and re-runs
+    # its own shuffles of the line table.
+    both = materialize(
+        known.select("user_id", "product_id", *_PAIR_VALUES, *_RATE_SUMS).unionByName(unknown),
+        "pair_table",
+    )
     pairs = both.filter(F.col("user_id").isNotNull())
     unknown = both.filter(F.col("user_id").isNull()).select(
         "product_id",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwise.sources.workspace import exists, list_dirs, run_stamp
+from basketwise.sources.workspace import exists, list_dirs, new_run_dir, run_stamp
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -21,6 +21,17 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as parquet into a new folder of the workspace and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of re-running
+    the plan) and gives several consumers one computed copy.  Unlike an RDD
+    checkpoint it computes the plan once and stores it column-wise.
+    """
+    path = write_parquet(df, new_run_dir(df.sparkSession, job))
+    return df.sparkSession.read.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header row to a new folder."""
     df.write.mode("errorifexists").option("header", True).csv(path)
