@@ -1,0 +1,24 @@
+"""Size-checked broadcasting: the hint is placed only under the bound."""
+
+from __future__ import annotations
+
+from basketwise.operators.joins import broadcast_dimension, broadcast_if_bounded, row_count_at_most
+
+
+def _hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_row_count_at_most(spark):
+    df = spark.range(10)
+    assert row_count_at_most(df, 10)
+    assert not row_count_at_most(df, 9)
+
+
+def test_hint_only_under_the_bound(spark):
+    small = spark.range(5).withColumnRenamed("id", "product_id")
+    ids = spark.range(100).withColumnRenamed("id", "product_id")
+    assert _hinted(broadcast_if_bounded(small, ids, max_rows=100))
+    assert not _hinted(broadcast_if_bounded(small, ids, max_rows=99))
+    assert _hinted(broadcast_dimension(small, max_rows=5))
+    assert not _hinted(broadcast_dimension(small, max_rows=4))
