@@ -1,9 +1,8 @@
 """Catalogue analysis: products with their aisle and department names, and
 per-product purchase statistics.
 
-The catalogue and its two category levels are small dimension tables; they
-are broadcast after a size check, so the large inputs (lines, features) are
-never shuffled to meet them.
+Lines are reduced to one row per product before they meet the catalogue.  The join
+strategy is left to adaptive execution, which knows the measured sizes.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwise.operators.joins import broadcast_dimension
-
 CATEGORIZED_COLUMNS = ("product_id", "product_name", "aisle", "department")
 STATS_COLUMNS = (*CATEGORIZED_COLUMNS, "reorder_ratio", "mean_add_to_cart_order")
 
@@ -23,8 +20,8 @@ CATCH_ALL_DEPARTMENTS = ("other", "bulk")
 def categorize_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Products with aisle and department names; unknown or null categories drop out."""
     return (
-        products.join(broadcast_dimension(aisles), "aisle_id")
-        .join(broadcast_dimension(departments), "department_id")
+        products.join(aisles, "aisle_id")
+        .join(departments, "department_id")
         .select(*CATEGORIZED_COLUMNS)
     )
 
@@ -39,11 +36,11 @@ def department_purchase_share(lines: DataFrame, categorized: DataFrame) -> DataF
 
     Lines are aggregated per product first (partial aggregation, so the hot
     product never concentrates), then the per-product counts meet the
-    broadcast catalogue.
+    catalogue.
     """
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     per_dept = (
-        per_product.join(broadcast_dimension(categorized.select("product_id", "department")), "product_id")
+        per_product.join(categorized.select("product_id", "department"), "product_id")
         .groupBy("department")
         .agg(F.sum("n").alias("lines"))
     )
@@ -51,13 +48,12 @@ def department_purchase_share(lines: DataFrame, categorized: DataFrame) -> DataF
     return per_dept.select("department", "lines", (F.col("lines") / total).alias("share"))
 
 
-def product_stats(uxp: DataFrame, categorized: DataFrame) -> DataFrame:
-    """Per product with feature rows and a category: its reorder ratio and mean cart position."""
-    per_product = uxp.groupBy("product_id").agg(
-        F.avg("reorder_ratio").alias("reorder_ratio"),
-        F.avg("mean_add_to_cart_order").alias("mean_add_to_cart_order"),
-    )
-    return per_product.join(broadcast_dimension(categorized), "product_id").select(*STATS_COLUMNS)
+def product_stats(products: DataFrame, categorized: DataFrame) -> DataFrame:
+    """Reorder ratio and mean cart position of each product with a known buyer and a category.
+
+    ``products`` has one row per product (see :func:`basketwise.operators.features.product_values`).
+    """
+    return products.filter("buyers > 0").join(categorized, "product_id").select(*STATS_COLUMNS)
 
 
 def top_reordered_products(stats: DataFrame, k: int = 10) -> DataFrame:
@@ -109,7 +105,7 @@ def department_reorder_share(lines: DataFrame, categorized: DataFrame) -> DataFr
         F.count("reordered").alias("flagged"),
     )
     return (
-        per_product.join(broadcast_dimension(categorized.select("product_id", "department")), "product_id")
+        per_product.join(categorized.select("product_id", "department"), "product_id")
         .groupBy("department")
         .agg(F.sum("n").alias("lines"), (F.sum("reorders") / F.sum("flagged")).alias("reorder_share"))
     )

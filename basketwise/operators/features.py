@@ -28,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwise.operators.joins import broadcast_if_bounded
 from basketwise.sources.sinks import materialize
 
 # Length of the recency window, in orders counted back from the target.
@@ -184,29 +183,21 @@ def product_one_shot(pairs: DataFrame) -> DataFrame:
     )
 
 
-def build_uxp(
-    orders: DataFrame, lines: DataFrame, product_ids: DataFrame | None = None
-) -> DataFrame:
-    """The user-by-product feature table, one row per pair bought in a known order.
+def pair_table(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pair values and rate sums per (user, product), written once as parquet.
 
-    ``product_ids`` -- the product_id column of the raw lines -- bounds the
-    size of the product-level table; when given and small enough, that table
-    is broadcast back.  Without it the join strategy is left to the planner.
-
-    Plan, with the line table shuffled once by order_id and once by user_id,
-    and the pair table written once as parquet into the shared workspace
-    (which also cuts the lineage of the expensive part):
+    Lines of unknown orders follow as rows per product without a user.  The line table is
+    shuffled once by order_id and once by user_id:
 
     1. lines left-join orders inside their shared order_id clustering;
     2. lines of known orders are clustered by user_id and joined to per-user
        totals (an aggregate of the much smaller order table);
     3. one aggregation per (user, product) gives the pair features and the
        pair's sums of reordered flags and cart positions;
-    4. a window over the same user clustering adds each user's line count;
-    5. product-level values sum the pairs plus the lines of unknown orders
-       (which never enter the user shuffle, so they cannot pile up in a
-       null-key partition); partial aggregation keeps a product that sits in
-       most baskets from creating a hot partition.
+    4. a window over the same user clustering adds each user's line count.
+
+    Lines of unknown orders never enter the user shuffle, so they cannot pile up in a
+    null-key partition.
     """
     joined = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id", "left")
     known = _with_user_values(_pair_aggregates(joined.filter(F.col("user_id").isNotNull()), orders))
@@ -224,10 +215,16 @@ def build_uxp(
     # One written copy serves both consumers (the pair rows and the product
     # table); without it each consumer prunes columns differently and re-runs
     # its own shuffles of the line table.
-    both = materialize(
+    return materialize(
         known.select("user_id", "product_id", *_PAIR_VALUES, *_RATE_SUMS).unionByName(unknown),
         "pair_table",
     )
+
+def product_values(both: DataFrame) -> DataFrame:
+    """Per product of the pair table: buyers, one-time buyer share, reorder ratio, mean cart position.
+
+    Partial aggregation keeps a product that sits in most baskets from making a hot partition.
+    """
     pairs = both.filter(F.col("user_id").isNotNull())
     unknown = both.filter(F.col("user_id").isNull()).select(
         "product_id",
@@ -240,12 +237,13 @@ def build_uxp(
         F.count_if(F.col("uxp_total_bought") == 1).alias("one_shot"),
         *[F.sum(c).alias(c) for c in _RATE_SUMS],
     )
-    products = (
+    return (
         from_pairs.unionByName(unknown)
         .groupBy("product_id")
         .agg(*[F.sum(c).alias(c) for c in ("buyers", "one_shot", *_RATE_SUMS)])
         .select(
             "product_id",
+            "buyers",
             F.when(F.col("one_shot") > 0, F.col("one_shot") / F.col("buyers")).alias(
                 "one_shot_ratio_product"
             ),
@@ -253,9 +251,11 @@ def build_uxp(
             (F.col("cart_sum") / F.col("cart_n")).alias("mean_add_to_cart_order"),
         )
     )
-    if product_ids is not None:
-        products = broadcast_if_bounded(products, product_ids)
-    return pairs.join(products, "product_id", "left").select(*UXP_COLUMNS)
+
+def build_uxp(both: DataFrame) -> DataFrame:
+    """The user-by-product feature table from the pair table, one row per pair bought in a known order."""
+    pairs = both.filter(F.col("user_id").isNotNull())
+    return pairs.join(product_values(both), "product_id", "left").select(*UXP_COLUMNS)
 
 
 def _pair_aggregates(known: DataFrame, orders: DataFrame) -> DataFrame:

@@ -23,17 +23,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket to aim for, and the range of bucket counts: the last step
+# Rows per bucket to aim for, and the least number of buckets: the last step
 # orders the distinct values of a few buckets inside one task each, so a
 # bucket must stay small however large the table is.
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 200
-MAX_BUCKETS = 20_000
 
 
 def bucket_count(rows: int) -> int:
-    """Buckets for a column of ``rows`` values: about a million rows each, within bounds."""
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))))
+    """Buckets for a column of ``rows`` values: about a million rows each."""
+    return int(max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
 def exact_quantiles(

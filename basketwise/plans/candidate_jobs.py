@@ -16,7 +16,7 @@ from basketwise.operators import candidates, scaling
 from basketwise.operators.candidates import MODEL_FEATURES
 from basketwise.plans.context import BasketData
 from basketwise.sources import sinks
-from basketwise.sources.workspace import new_run_dir, shared_dir
+from basketwise.sources.workspace import list_dirs, new_run_dir, shared_dir
 
 # Revision under which the training job publishes and reads the feature table.
 FEATURE_REVISION = "v1.0"
@@ -56,16 +56,16 @@ def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.load_revision(spark, store, FEATURE_REVISION)
 
 
-def load_feature_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training-job entry: the feature table pinned to revision v1.0.
+def load_feature_revision(spark: SparkSession, data_dir: str, revision: str = FEATURE_REVISION) -> DataFrame:
+    """Training-job entry: the feature table published at ``revision``, unchanged.
 
-    The feature job publishes the revision from the same tables first; the
-    training job then reads exactly that revision back.
+    Loading never replaces a revision, and one that was never published is an error.  Only
+    a store in which nothing was ever published gets its first revision from the tables.
     """
-    d = BasketData(spark, data_dir)
     store = feature_store(spark, data_dir)
-    sinks.publish_revision(d.uxp, store, FEATURE_REVISION)
-    return sinks.load_revision(spark, store, FEATURE_REVISION)
+    if not list_dirs(spark, store):
+        user_product_features(spark, data_dir)
+    return sinks.load_revision(spark, store, revision)
 
 
 def orders_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:

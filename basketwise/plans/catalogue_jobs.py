@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwise.operators import catalogue
+from basketwise.operators import catalogue, features
 from basketwise.plans.context import BasketData
 from basketwise.sources.readers import read_raw
 
@@ -20,7 +20,7 @@ def _categorized(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     d = BasketData(spark, data_dir)
     cats = catalogue.categorize_products(d.raw.products, d.raw.aisles, d.raw.departments)
-    return catalogue.product_stats(d.uxp, cats)
+    return catalogue.product_stats(features.product_values(d.pair_table), cats)
 
 
 def categorized_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def department_reorder_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: distinct prior lines and the share of them that are reorders.
 
     Lines are reduced per product first (partial aggregation), so the product
-    in most baskets is one row per task before meeting the broadcast catalogue.
+    in most baskets is one row per task before meeting the catalogue.
     """
     d = BasketData(spark, data_dir)
     cats = catalogue.categorize_products(d.raw.products, d.raw.aisles, d.raw.departments)

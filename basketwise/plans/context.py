@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: raw tables of one data folder and their cleaned forms.
 
-Everything here is lazy; a job pays only for the tables it touches, and
-Catalyst sees each job as one plan from the scans to the result.
+Each is made when first used and then shared, so a job pays only for the tables it
+touches and builds none of them twice.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ class BasketData:
     ``orders``     -- distinct orders, eval_set normalised, every eval_set kept.
     ``prior``      -- distinct prior lines (one per order and product).
     ``train``      -- distinct train lines.
+    ``pair_table`` -- pair values and rate sums, written once (runs a job).
     ``uxp``        -- the user-by-product feature table (nulls kept).
     ``features``   -- the same with the three sparse features filled with 0.
     """
@@ -46,11 +47,13 @@ class BasketData:
     def train(self) -> DataFrame:
         return dedupe_lines(self.raw.train_lines)
 
+    @cached_property
+    def pair_table(self) -> DataFrame:
+        return features.pair_table(self.orders, self.prior)
+
     @cached_property
     def uxp(self) -> DataFrame:
-        return features.build_uxp(
-            self.orders, self.prior, self.raw.prior_lines.select("product_id")
-        )
+        return features.build_uxp(self.pair_table)
 
     @cached_property
     def features(self) -> DataFrame:

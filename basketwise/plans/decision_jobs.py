@@ -100,7 +100,7 @@ def submission_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision.submission_completeness(test_orders, sub)
 
 
-def _train_truth(d: BasketData) -> DataFrame:
+def train_truth(d: BasketData) -> DataFrame:
     """Per distinct train order: the distinct products with a line flagged reordered = 1."""
     train_orders = d.orders.filter(F.col("eval_set") == "train").select("order_id").distinct()
     reordered = (
@@ -113,11 +113,16 @@ def _train_truth(d: BasketData) -> DataFrame:
     )
 
 
-def _train_counts(d: BasketData) -> DataFrame:
+def train_baskets(d: BasketData) -> DataFrame:
+    """The basket chosen from stand-in scores for every train order with candidates."""
     scores = candidates.train_candidates(d.features, d.orders, d.train).select(
         "order_id", "product_id", stand_in_probability().alias("p")
     )
-    return decision.basket_counts(decision.choose_baskets(scores), _train_truth(d))
+    return decision.choose_baskets(scores)
+
+
+def _train_counts(d: BasketData) -> DataFrame:
+    return decision.basket_counts(train_baskets(d), train_truth(d))
 
 
 def basket_f1_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

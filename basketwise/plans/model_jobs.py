@@ -21,6 +21,7 @@ from basketwise.operators import candidates, decision, models, scaling
 from basketwise.operators.candidates import LINE_FEATURES, MODEL_FEATURES
 from basketwise.plans.context import BasketData
 from basketwise.plans.decision_jobs import write_submission_with_report
+from basketwise.sources.sinks import materialize
 from basketwise.sources.workspace import exists, list_dirs, run_stamp, shared_dir
 
 
@@ -35,32 +36,55 @@ def _standardized_assembled(df: DataFrame, keep: list[str], label: str | None) -
     return models.assemble(std, list(MODEL_FEATURES), label, keep=keep)
 
 
-def train_reorder_model(spark: SparkSession, data_dir: str) -> tuple[GBTClassificationModel, str]:
+def training_set(d: BasketData) -> tuple[DataFrame, str]:
+    """The labelled train candidates, written once, and a fingerprint of their rows."""
+    train = materialize(candidates.train_candidates(d.features, d.orders, d.train), "reorder-training-set")
+    row = F.xxhash64(*sorted(train.columns)).cast("decimal(38,0)")
+    n, total = train.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return train, hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:16]
+
+
+def in_fixed_layout(df: DataFrame, keys: list[str], rows_per_part: int = 500_000) -> DataFrame:
+    """``df`` in a number of parts that depends on its rows alone, each sorted by ``keys``.
+
+    Tree learners sample rows part by part; with a fixed layout a seed gives the same
+    model under any session settings.
+    """
+    parts = max(8, -(-df.count() // rows_per_part))
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
+def train_reorder_model(
+    d: BasketData, train: DataFrame | None = None, fingerprint: str = ""
+) -> tuple[GBTClassificationModel, str]:
     """Fit the final model on labelled train candidates and save it; returns (model, path)."""
-    d = BasketData(spark, data_dir)
-    train = candidates.train_candidates(d.features, d.orders, d.train)
-    fit = _standardized_assembled(train, [], "reordered").cache()
+    if train is None:
+        train, fingerprint = training_set(d)
+    keys = ["user_id", "product_id"]
+    fit = in_fixed_layout(_standardized_assembled(train, keys, "reordered"), keys).drop(*keys)
+    fit = fit.cache()
     try:
         model = models.fit_reorder_model(fit)
     finally:
         fit.unpersist()
-    path = f"{_model_home(spark, data_dir)}/{run_stamp()}"
+    path = f"{_model_home(d.spark, d.data_dir)}/{fingerprint}/{run_stamp()}"
     model.write().save(path)
     return model, path
 
 
-def saved_reorder_model(spark: SparkSession, data_dir: str) -> tuple[GBTClassificationModel, str]:
-    """The newest saved final model of this data set, trained now if there is none."""
-    home = _model_home(spark, data_dir)
+def saved_reorder_model(d: BasketData) -> tuple[GBTClassificationModel, str]:
+    """The newest model fitted on exactly these training rows, trained now if there is none."""
+    spark = d.spark
+    train, fingerprint = training_set(d)
+    home = f"{_model_home(spark, d.data_dir)}/{fingerprint}"
     for stamp in reversed(list_dirs(spark, home)):
         path = f"{home}/{stamp}"
         if exists(spark, f"{path}/data/_SUCCESS"):
             return GBTClassificationModel.load(path), path
-    return train_reorder_model(spark, data_dir)
+    return train_reorder_model(d, train, fingerprint)
 
 
-def _scores(spark: SparkSession, data_dir: str, model) -> DataFrame:
-    d = BasketData(spark, data_dir)
+def _scores(d: BasketData, model) -> DataFrame:
     test = candidates.scoring_candidates(d.features, d.orders)
     assembled = _standardized_assembled(test, ["order_id", "user_id", "product_id"], None)
     return models.reorder_probability(model, assembled).select("order_id", "user_id", "product_id", "p")
@@ -68,20 +92,22 @@ def _scores(spark: SparkSession, data_dir: str, model) -> DataFrame:
 
 def reorder_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the final model; the reorder probability of every test candidate."""
-    model, _ = train_reorder_model(spark, data_dir)
-    return _scores(spark, data_dir, model)
+    d = BasketData(spark, data_dir)
+    model, _ = train_reorder_model(d)
+    return _scores(d, model)
 
 
 def predicted_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores -> expected-F1 basket per test order -> submission CSV (returned as written)."""
-    model, _ = saved_reorder_model(spark, data_dir)
-    baskets = decision.choose_baskets(_scores(spark, data_dir, model)).select("order_id", "products")
-    return write_submission_with_report(spark, BasketData(spark, data_dir), baskets, "predicted_submission")
+    d = BasketData(spark, data_dir)
+    model, _ = saved_reorder_model(d)
+    baskets = decision.choose_baskets(_scores(d, model)).select("order_id", "products")
+    return write_submission_with_report(spark, d, baskets, "predicted_submission")
 
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen features of the final model ranked by the number of splits using them."""
-    _, path = saved_reorder_model(spark, data_dir)
+    _, path = saved_reorder_model(BasketData(spark, data_dir))
     return models.split_counts(spark, path, list(MODEL_FEATURES))
 
 
@@ -228,7 +254,7 @@ def line_level_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reorder_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the saved final model on its labelled training rows."""
-    model, path = saved_reorder_model(spark, data_dir)
+    model, path = saved_reorder_model(BasketData(spark, data_dir))
     d = BasketData(spark, data_dir)
     train = candidates.train_candidates(d.features, d.orders, d.train)
     scored = model.transform(_standardized_assembled(train, [], "reordered"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.operators import profile
-from basketwise.operators.joins import broadcast_dimension
 from basketwise.plans.context import BasketData
 from basketwise.sources.readers import read_raw
 
@@ -65,7 +64,7 @@ def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line rows pointing to an unknown order or product, per line table."""
     raw = read_raw(spark, data_dir)
     order_ids = raw.orders.select("order_id").distinct()
-    product_ids = broadcast_dimension(raw.products.select("product_id").distinct())
+    product_ids = raw.products.select("product_id").distinct()
     return profile.orphan_lines("prior_lines", raw.prior_lines, order_ids, product_ids).unionByName(
         profile.orphan_lines("train_lines", raw.train_lines, order_ids, product_ids)
     )
@@ -179,7 +178,8 @@ def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct buyers per product.
 
     Partial aggregation merges sketches per task, so the hot product costs one
-    sketch per task rather than a hot partition.
+    sketch per task rather than a hot partition.  A sketch stays a short list while a
+    product has few buyers and grows to its full size (error about 1%) only for popular ones.
     """
     d = BasketData(spark, data_dir)
     orders = d.raw.orders.select("order_id", "user_id").dropDuplicates(["order_id"])
@@ -187,5 +187,5 @@ def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lines.join(orders, "order_id")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", 0.01).alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(14))).alias("buyers_estimate"))
     )

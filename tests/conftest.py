@@ -10,15 +10,13 @@ import os
 import tempfile
 
 import pytest
+from data_paths import add_to_worker_path, data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
+    add_to_worker_path()
     session = (
         SparkSession.builder.master("local[4]")
         .appName("basketwise-tests")

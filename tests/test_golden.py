@@ -67,7 +67,7 @@ def golden(spark):
 
 def test_feature_table(golden):
     o, prior, _, raw = golden
-    got = {(r.user_id, r.product_id): r for r in features.build_uxp(o, prior, raw.select("product_id")).collect()}
+    got = {(r.user_id, r.product_id): r for r in features.build_uxp(features.pair_table(o, prior)).collect()}
     assert set(got) == set(EXPECTED)
     names = features.UXP_COLUMNS[2:]
     for key, want in EXPECTED.items():
@@ -81,7 +81,7 @@ def test_feature_table(golden):
 
 def test_parts_agree_with_fused_table(golden):
     o, prior, _, _ = golden
-    fused = {(r.user_id, r.product_id): r for r in features.build_uxp(o, prior).collect()}
+    fused = {(r.user_id, r.product_id): r for r in features.build_uxp(features.pair_table(o, prior)).collect()}
     counts = features.pair_purchase_counts(o, prior).collect()
     assert {(r.user_id, r.product_id): r.uxp_total_bought for r in counts} == {
         k: v.uxp_total_bought for k, v in fused.items()
@@ -94,7 +94,7 @@ def test_parts_agree_with_fused_table(golden):
 
 def test_labels(golden):
     o, prior, train, _ = golden
-    feats = features.fill_features(features.build_uxp(o, prior))
+    feats = features.fill_features(features.build_uxp(features.pair_table(o, prior)))
     rows = candidates.train_candidates(feats, o, train).select("user_id", "product_id", "reordered").collect()
     labels = {(r.user_id, r.product_id): r.reordered for r in rows}
     assert labels == {(1, 1): 1, (1, 2): 0, (1, 3): 0, (1, 4): 0, (1, 6): 0, (3, 2): 0, (3, 4): 0}
