@@ -30,6 +30,9 @@ from basketwise.sources.sinks import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 DIMENSIONS, CURVE_BITS = 3, 16
+# Longer documents travel in several rows, so ranges with equal numbers of rows hold much
+# the same number of tokens.
+ROW_TOKENS = 4096
 
 
 @lru_cache(maxsize=2)
@@ -77,7 +80,11 @@ def hilbert_positions(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(id, ids, x0, x1, x2) of ``docs`` (id, text): 16- or 32-bit ids and the projected vector."""
+    """(id, start, total, ids, x0, x1, x2) of ``docs`` (id, text).
+
+    ``ids`` are 16- or 32-bit ids from token ``start`` on, x0 to x2 the whole document's
+    projected vector.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = _tokenizer(vocabulary)
@@ -86,13 +93,18 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
         for rows in batches:
             ids = [encoding.encode_to_numpy(t or "", allowed_special="all") for t in rows["text"]]
             spots = [directions[i].mean(axis=0) if len(i) else np.zeros(DIMENSIONS) for i in ids]
-            out = pd.DataFrame(np.array(spots).reshape(len(ids), DIMENSIONS), columns=[f"x{k}" for k in range(DIMENSIONS)])
-            out.insert(0, "ids", [np.append(i, END_OF_DOCUMENT).astype(width).tobytes() for i in ids])
-            out.insert(0, "id", rows["id"].to_numpy())
-            yield out
+            ids = [np.append(i, END_OF_DOCUMENT).astype(width) for i in ids]
+            yield pd.DataFrame(
+                [
+                    (key, at, len(i), i[at : at + ROW_TOKENS].tobytes(), *spot)
+                    for key, i, spot in zip(rows["id"], ids, spots)
+                    for at in range(0, len(i), ROW_TOKENS)
+                ],
+                columns=["id", "start", "total", "ids", *(f"x{k}" for k in range(DIMENSIONS))],
+            )
 
     columns = ", ".join(f"x{k} double" for k in range(DIMENSIONS))
-    return docs.mapInPandas(run, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, {columns}")
+    return docs.mapInPandas(run, f"id {docs.schema['id'].dataType.simpleString()}, start long, total long, ids binary, {columns}")
 
 
 def on_curve(points: DataFrame) -> DataFrame:
@@ -139,7 +151,8 @@ def pack_documents(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     points = materialize(tokenised(docs, vocabulary), "packing-tokens")
-    ordered = on_curve(points).repartitionByRange("position", "id").sortWithinPartitions("position", "id")
+    ordered = on_curve(points).repartitionByRange("position", "id", "start")
+    ordered = ordered.sortWithinPartitions("position", "id", "start")
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,16 +169,15 @@ def pack_documents(
             return out
 
         for batch in batches:
-            for key, ids in zip(batch["id"], batch["ids"]):
-                tokens = np.frombuffer(ids, dtype=width)
-                waiting.append((key, 0, tokens, len(tokens)))
+            for key, start, total, ids in batch.itertuples(index=False):
+                waiting.append((key, start, np.frombuffer(ids, dtype=width), total))
             full = sum(len(w[2]) for w in waiting) // length
             if full:
                 yield rows([length] * full)
         left = sum(len(w[2]) for w in waiting)
         yield rows([1 << k for k in range(length.bit_length(), -1, -1) if left >> k & 1])
 
-    packed = ordered.select("id", "ids").mapInPandas(
+    packed = ordered.select("id", "start", "total", "ids").mapInPandas(
         pack, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     )
     return packed.withColumnRenamed("id", id_col)

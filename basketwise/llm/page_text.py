@@ -201,7 +201,8 @@ def train_model(pages: DataFrame, html_col: str = "html") -> ContentModel:
 
     def share(state: bool, start: tuple[int, int]) -> float:
         content, other = known.get(f"below {state}", (0, 0))
-        return (content + start[0]) / (content + other + sum(start))
+        # never near certain, or one comment box would speak against the article around it
+        return min(max((content + start[0]) / (content + other + sum(start)), 0.05), 0.9)
 
     return ContentModel(odds, share(True, (19, 1)), share(False, (1, 19)))
 

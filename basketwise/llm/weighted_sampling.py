@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-_TABLE_BITS = 10
+_TABLE_BITS = 8
 _WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -48,7 +48,10 @@ def _sample(number: int) -> Column:
     scale = F.get("__gamma", h.bitwiseAND(steps).cast("int"))
     value = F.get("__log_gamma", F.shiftright(h, _TABLE_BITS).bitwiseAND(steps).cast("int"))
     uniform = F.shiftright(h, 2 * _TABLE_BITS).bitwiseAND((1 << 20) - 1) / F.lit(float(1 << 20))
-    level = F.floor(F.col("__log_weight") / scale + uniform)
+    # a term that occurs once is always at level 0
+    level = F.when(F.col("__log_weight") == 0, F.lit(0).cast("long")).otherwise(
+        F.floor(F.col("__log_weight") / scale + uniform)
+    )
     least = value - scale * (level - uniform + 1)
     tag = (F.shiftrightunsigned(h, 40) + level * 40503).bitwiseAND((1 << 24) - 1)
     return F.shiftleft(((least + 256) * F.lit(float(1 << 28))).cast("long"), 24).bitwiseOR(tag)
