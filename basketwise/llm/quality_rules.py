@@ -15,7 +15,6 @@ rule that the labels of a stratum cannot certify rejects nothing there.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -76,28 +75,15 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def count_texts(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``id_col``, the columns of ``keep`` and the counts of every text."""
-    source = docs.select(
-        F.col(id_col).alias("__id"), F.col(text_col).alias("__text"), *(F.col(c).alias(f"__k{i}") for i, c in enumerate(keep))
-    )
-    fixed = ["__id", *(f"__k{i}" for i in range(len(keep)))]
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            counts = np.array([text_counts(t) for t in rows["__text"]], dtype=np.int64)
-            out = rows[fixed].copy()
-            for i, name in enumerate(COUNT_COLUMNS):
-                out[name] = counts[:, i] if len(rows) else np.empty(0, dtype=np.int64)
-            yield out
-
-    schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "__text"]
-        + [f"{c} long" for c in COUNT_COLUMNS]
-    )
-    counted = source.mapInPandas(count, schema)
-    names = dict(zip(fixed, [id_col, *keep]))
-    return counted.select(*(F.col(a).alias(b) for a, b in names.items()), *COUNT_COLUMNS)
+def with_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with one more column per name of ``COUNT_COLUMNS``."""
+
+    @F.pandas_udf(", ".join(f"{c} long" for c in COUNT_COLUMNS))
+    def count(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_counts(t) for t in texts], columns=COUNT_COLUMNS, dtype="int64")
+
+    counted = docs.withColumn("__counts", count(F.col(text_col)))
+    return counted.withColumns({c: F.col(f"__counts.{c}") for c in COUNT_COLUMNS}).drop("__counts")
 
 
 def failed_base_rules() -> Column:
@@ -156,6 +142,23 @@ def certified_cutoffs(
     return chosen
 
 
+def _stratum(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def with_verdict(counts: DataFrame, cutoffs: dict[str, dict[str, float]], stratum_col: str = "lang") -> DataFrame:
+    """Counted documents with ``base_failed``, ``broken_rules`` and ``kept``."""
+    broken = [
+        F.when((_stratum(stratum_col) == name) & (rule_value(rule) > cutoff), F.lit(rule))
+        for name, rules in cutoffs.items()
+        for rule, cutoff in rules.items()
+    ]
+    rules = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return counts.withColumns({"base_failed": failed_base_rules(), "broken_rules": rules}).withColumn(
+        "kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)
+    )
+
+
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -164,32 +167,35 @@ def judge_quality(
     stratum_col: str = "lang",
     max_false_rejection: float = 0.05,
     error_probability: float = 0.05,
-) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, the rules it broke, and ``kept``.
+) -> tuple[DataFrame, dict[str, dict[str, float]]]:
+    """One row per document with its counts and verdict, and the certified cut-offs.
 
     ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad, null unknown).  A null or
     empty text has no words and fails the base rules.  A null stratum is a stratum of
     its own.  Repeated rows are judged each on their own; further columns of either
     table are ignored.
     """
-    counts = materialize(count_texts(docs, id_col, text_col, (stratum_col,)), "text-counts")
-    stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
-    cutoffs = certified_cutoffs(
-        counts, labels.filter(F.col("quality") == 1), id_col, stratum, max_false_rejection, error_probability
-    )
-    broken = [
-        F.when((stratum == name) & (rule_value(rule) > cutoff), F.lit(rule))
-        for name, rules in cutoffs.items()
-        for rule, cutoff in rules.items()
-    ]
-    return counts.withColumns(
-        {"base_failed": failed_base_rules(), "broken_rules": F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")}
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+    texts = with_counts(docs.select(id_col, text_col, stratum_col), text_col).drop(text_col)
+    counts = materialize(texts, "text-counts")
+    good = labels.filter(F.col("quality") == 1)
+    cutoffs = certified_cutoffs(counts, good, id_col, _stratum(stratum_col), max_false_rejection, error_probability)
+    return with_verdict(counts, cutoffs, stratum_col), cutoffs
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that are kept, with their columns (options as in :func:`judge_quality`).
+
+    The cut-offs are fitted first; the texts are then counted again where they lie, which is
+    cheaper than shuffling them to meet their verdicts.
+    """
+    _, cutoffs = judge_quality(docs, labels, **options)
+    counted = with_counts(docs, options.get("text_col", "text"))
+    return with_verdict(counted, cutoffs, options.get("stratum_col", "lang")).filter("kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its quality counts and whether it is kept for training."""
-    judged = judge_quality(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
+    judged, _ = judge_quality(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules"
     )

@@ -16,14 +16,13 @@ from basketwise.llm.curve_packing import pack_documents
 from basketwise.llm.language_profiles import UNDETERMINED, identify_languages, learn_profiles
 from basketwise.llm.near_duplicates import near_duplicate_groups
 from basketwise.llm.personal_data import find_personal_data, masked
-from basketwise.llm.quality_rules import judge_quality
+from basketwise.llm.quality_rules import good_documents
 from basketwise.sources.sinks import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or a certified quality rule."""
-    judged = judge_quality(docs, corpus_table(spark, sf_dir, "labels"))
-    return docs.join(judged.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return good_documents(docs, corpus_table(spark, sf_dir, "labels"))
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

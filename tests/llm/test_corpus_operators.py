@@ -75,10 +75,10 @@ def test_quality_keeps_good_and_drops_certified_junk(spark):
     junk = [" ".join(f"w{i}x{k}##" for k in range(60)) for i in range(20)]
     docs = table(spark, good + junk + [None, "short"]).withColumn("lang", F.when(F.col("doc_id") < 1000, "en"))
     labels = docs.select("doc_id", F.when(F.col("doc_id") < 700, 1).when(F.col("doc_id") < 710, 0).alias("quality"))
-    kept = {r.doc_id for r in quality_rules.judge_quality(docs, labels).filter("kept").collect()}
-    assert kept == set(range(700))
+    kept = {r.doc_id for r in quality_rules.judge_quality(docs, labels)[0].filter("kept").collect()}
+    assert kept == set(range(700)) == {r.doc_id for r in quality_rules.good_documents(docs, labels).collect()}
     few = labels.filter("doc_id < 20")  # too few labels certify nothing
-    assert quality_rules.judge_quality(docs, few).filter("kept").count() == 720
+    assert quality_rules.judge_quality(docs, few)[0].filter("kept").count() == 720
 
 
 def test_languages(spark):
@@ -275,7 +275,7 @@ def test_empty_tables(spark, vocabulary):
     profiles = language_profiles.learn_profiles(docs)
     model = toxic_compression.fit_classifier(toxic_compression.labelled_sample(docs, labels))
     results = [
-        quality_rules.judge_quality(docs, labels), language_profiles.identify_languages(docs, profiles),
+        quality_rules.judge_quality(docs, labels)[0], language_profiles.identify_languages(docs, profiles),
         toxic_compression.score_toxicity(docs, model), personal_data.find_personal_data(docs),
         near_duplicates.near_duplicate_groups(docs), curve_packing.pack_documents(docs, vocabulary),
         bpe_table.encode_texts(docs, vocabulary), weighted_sampling.fingerprints(docs, ["doc_id"]),
