@@ -181,11 +181,24 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids_col: str = "ids", out: str
     return docs.withColumn(out, decode(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` from one pass; chained calls would encode every text twice."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        table = encoder(vocabulary)
+        ids = [table.encode(text) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [table.decode(i) for i in ids]}, dtype=object)
+
+    done = docs.withColumn("__both", both(F.col(text_col)))
+    return done.withColumns({"ids": F.col("__both.ids"), "decoded": F.col("__both.decoded")}).drop("__both")
+
+
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number and digest of its ids, and the digest of their decoded text."""
     vocabulary = read_vocabulary(default_vocabulary())
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    both = encode_and_decode(docs, vocabulary)
     return both.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
