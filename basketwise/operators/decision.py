@@ -99,7 +99,10 @@ def best_basket_size(lists: DataFrame) -> DataFrame:
 
 
 def choose_baskets(scores: DataFrame) -> DataFrame:
-    """Per order with candidates: the chosen basket as ``products`` and as an id array."""
+    """Per order with candidates: the chosen basket as ``products`` and as an id array.
+
+    ``with_none`` tells whether the winning choice includes the token None.
+    """
     chosen = with_expectations(candidate_lists(scores))
     k = F.col("best.k")
     return chosen.select(
@@ -107,9 +110,11 @@ def choose_baskets(scores: DataFrame) -> DataFrame:
         basket_string(F.col("product_ids"), k).alias("products"),
         F.slice("product_ids", 1, F.greatest(k, F.lit(1))).alias("_ids"),
         k.alias("k"),
+        F.col("best.with_none").alias("with_none"),
     ).select(
         "order_id",
         "products",
+        "with_none",
         F.when(F.col("k") == 0, F.array().cast("array<bigint>")).otherwise(F.col("_ids")).alias("basket"),
     )
 

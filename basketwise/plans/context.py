@@ -26,10 +26,11 @@ class BasketData:
     ``features``   -- the same with the three sparse features filled with 0.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", raw: RawTables | None = None):
+        """``raw`` takes the place of the folder's own tables, for instance to replay an earlier state."""
         self.spark = spark
         self.data_dir = data_dir
-        self.raw: RawTables = read_raw(spark, data_dir, fmt)
+        self.raw: RawTables = raw or read_raw(spark, data_dir, fmt)
 
     @cached_property
     def orders(self) -> DataFrame:

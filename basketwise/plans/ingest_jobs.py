@@ -4,12 +4,16 @@ quarantined with the rules they break, clean tables written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketwise.operators import ingest
 from basketwise.sources import sinks
 from basketwise.sources.readers import read_raw
+from basketwise.sources.sinks import materialize
 from basketwise.sources.workspace import new_run_dir
 
 
@@ -40,3 +44,33 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest into a new folder of the workspace and return its report."""
     return ingest_tables(spark, data_dir, new_run_dir(spark, "ingest"))
+
+
+def control_totals(table: DataFrame, name: str) -> DataFrame:
+    """Per column of ``table``: its rows, its values, and the sum of its numbers or characters."""
+
+    def total(column: str, kind: str):
+        if kind in ("float", "double"):
+            return F.sum(column)
+        whole = F.length(column) if kind == "string" else F.col(column)
+        return F.sum(whole.cast("decimal(20,0)")).cast("double")  # exact, whatever the order of adding
+
+    sums = table.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(F.struct(F.count(c).alias("n"), total(c, kind).alias("total")).alias(c) for c, kind in table.dtypes),
+    )
+    lines = (
+        F.struct(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows"),
+            F.col(f"{c}.n").alias("non_null"), F.col(f"{c}.total").alias("control_total"),
+        )
+        for c in table.columns
+    )
+    return sums.select(F.inline(F.array(*lines)))
+
+
+def load_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the six raw tables from ``<csv_dir>/<table>.csv``, write them typed, and return control totals."""
+    loaded = read_raw(spark, csv_dir, "csv").by_name()
+    totals = [control_totals(materialize(table, f"loaded-{name}"), name) for name, table in loaded.items()]
+    return reduce(DataFrame.unionByName, totals)

@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import hashlib
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.operators import candidates, decision, models, scaling
+from basketwise.operators import candidates, decision, metrics, models, scaling
 from basketwise.operators.candidates import LINE_FEATURES, MODEL_FEATURES
 from basketwise.plans.context import BasketData
 from basketwise.plans.decision_jobs import write_submission_with_report
 from basketwise.sources.sinks import materialize
-from basketwise.sources.workspace import exists, list_dirs, run_stamp, shared_dir
+from basketwise.sources.workspace import exists, list_dirs, new_run_dir, run_stamp, shared_dir
 
 
 def _model_home(spark: SparkSession, data_dir: str) -> str:
@@ -54,19 +55,23 @@ def in_fixed_layout(df: DataFrame, keys: list[str], rows_per_part: int = 500_000
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
+def fit_on_candidates(train: DataFrame) -> GBTClassificationModel:
+    """The final model, fitted on labelled candidate rows."""
+    keys = ["user_id", "product_id"]
+    fit = in_fixed_layout(_standardized_assembled(train, keys, "reordered"), keys).drop(*keys).cache()
+    try:
+        return models.fit_reorder_model(fit)
+    finally:
+        fit.unpersist()
+
+
 def train_reorder_model(
     d: BasketData, train: DataFrame | None = None, fingerprint: str = ""
 ) -> tuple[GBTClassificationModel, str]:
     """Fit the final model on labelled train candidates and save it; returns (model, path)."""
     if train is None:
         train, fingerprint = training_set(d)
-    keys = ["user_id", "product_id"]
-    fit = in_fixed_layout(_standardized_assembled(train, keys, "reordered"), keys).drop(*keys)
-    fit = fit.cache()
-    try:
-        model = models.fit_reorder_model(fit)
-    finally:
-        fit.unpersist()
+    model = fit_on_candidates(train)
     path = f"{_model_home(d.spark, d.data_dir)}/{fingerprint}/{run_stamp()}"
     model.write().save(path)
     return model, path
@@ -84,10 +89,14 @@ def saved_reorder_model(d: BasketData) -> tuple[GBTClassificationModel, str]:
     return train_reorder_model(d, train, fingerprint)
 
 
+def model_scores(model, rows: DataFrame, label: str | None = None) -> DataFrame:
+    """order_id, user_id, product_id and probability ``p`` of candidate rows, with ``label`` where one is named."""
+    assembled = _standardized_assembled(rows, ["order_id", "user_id", "product_id"], label)
+    return models.reorder_probability(model, assembled).drop("features")
+
+
 def _scores(d: BasketData, model) -> DataFrame:
-    test = candidates.scoring_candidates(d.features, d.orders)
-    assembled = _standardized_assembled(test, ["order_id", "user_id", "product_id"], None)
-    return models.reorder_probability(model, assembled).select("order_id", "user_id", "product_id", "p")
+    return model_scores(model, candidates.scoring_candidates(d.features, d.orders))
 
 
 def reorder_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,14 +192,17 @@ def search_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.results_frame(spark, res, f"num_trees int, {SEARCH_SCHEMA}")
 
 
+def _save(spark: SparkSession, family: str, model) -> None:
+    model.write().save(new_run_dir(spark, f"models/line-level-{family}"))
+
+
 def _grid(spark: SparkSession, data_dir: str, family: str, refit: bool) -> DataFrame:
     with line_level_data(spark, data_dir) as data:
         res = models.boosted_grid(family, data.fit_std, data.eval_std)
         if refit:
-            best = res[models.best_index(res)].setting
-            models.boosted_model(family, best["num_trees"], best["learning_rate"], best["max_depth"]).fit(
-                data.fit_std
-            )
+            best = models.best(res).setting
+            learner = models.boosted_model(family, best["num_trees"], best["learning_rate"], best["max_depth"])
+            _save(spark, family, learner.fit(data.fit_std))
     return models.results_frame(spark, res, GRID_SCHEMA, index_name="grid_index")
 
 
@@ -208,8 +220,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the best logistic regression, ranked by signed value."""
     with line_level_data(spark, data_dir) as data:
         res = models.logistic_search(data.fit_std, data.eval_std, data.n_fit)
-        best = res[models.best_index(res)].setting["max_iter"]
-        model = models.logistic_model(best, data.n_fit).fit(data.fit_std)
+    model = models.best(res).model
     values = list(zip(LINE_FEATURES, (float(c) for c in model.coefficients)))
     return models.ranked(spark, values, "coefficient")
 
@@ -217,12 +228,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each line-level feature for the best tree and the best forest."""
     with line_level_data(spark, data_dir) as data:
-        trees = models.tree_search(data.fit_raw, data.eval_raw)
-        forests = models.forest_search(data.fit_raw, data.eval_raw)
-        tree = models.tree_model(trees[models.best_index(trees)].setting["max_depth"]).fit(data.fit_raw)
-        forest = models.forest_model(forests[models.best_index(forests)].setting["num_trees"]).fit(
-            data.fit_raw
-        )
+        tree = models.best(models.tree_search(data.fit_raw, data.eval_raw)).model
+        forest = models.best(models.forest_search(data.fit_raw, data.eval_raw)).model
     out = None
     for family, model in (("decision_tree", tree), ("random_forest", forest)):
         imp = model.featureImportances.toArray()
@@ -246,12 +253,33 @@ def line_level_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
         }
     rows = []
     for family, res in searches.items():
-        best = res[models.best_index(res)]
+        best = models.best(res)
         setting = ", ".join(f"{k}={v}" for k, v in best.setting.items())
         rows.append((family, setting, best.f1, best.accuracy))
     return spark.createDataFrame(rows, "model_family string, best_setting string, f1 double, accuracy double")
 
 
+def comparison_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the compared classifiers at their chosen settings; precision, recall and F1 per class.
+
+    The boosted trees run five rounds at rate 0.1 and depth 6; the others are their searches' winners.
+    """
+    with line_level_data(spark, data_dir) as data:
+        raw, std = (data.fit_raw, data.eval_raw), (data.fit_std, data.eval_std)
+        chosen = {
+            "logistic_regression": (models.best(models.logistic_search(*std, data.n_fit)).model, std),
+            "decision_tree": (models.best(models.tree_search(*raw)).model, raw),
+            "random_forest": (models.best(models.forest_search(*raw)).model, raw),
+            "boosted_a": (models.boosted_model("boosted_a", 5, 0.1, 6).fit(data.fit_std), std),
+        }
+        reports = []
+        for family, (model, (_, evaluation)) in chosen.items():
+            _save(spark, family, model)
+            report = metrics.class_report(metrics.confusion_counts(model.transform(evaluation)))
+            reports.append(report.select(F.lit(family).alias("model_family"), "*"))
+        return materialize(reduce(DataFrame.unionByName, reports), "comparison-class-reports")
+
+
 def reorder_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the saved final model on its labelled training rows."""
     model, path = saved_reorder_model(BasketData(spark, data_dir))

@@ -15,6 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwise.sources.schemas import SCHEMAS
 
 
+# One CSV dialect for reading and writing.  White space, line breaks, quotes and backslashes in a
+# text come back unchanged, and an empty text ("") stays apart from a missing value (nothing).
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+# What the reader puts in place of nothing between two commas.  It must differ from "", or
+# empty texts would be read as missing too.
+_MISSING = "\0"
+
+
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of raw table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
@@ -33,14 +50,7 @@ def read_table(
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, nullValue=_MISSING, mode="FAILFAST").csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwise.sources.readers import CSV_FORMAT
 from basketwise.sources.workspace import exists, list_dirs, new_run_dir, run_stamp
 
 
@@ -34,7 +35,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header row to a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
     return path
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from basketwise.operators import ingest
+from basketwise.plans import ingest_jobs
 from basketwise.sources import schemas
+from basketwise.sources.readers import read_table
+from basketwise.sources.sinks import write_csv
 
 
 def test_orders_rules_and_counts(spark):
@@ -41,3 +46,17 @@ def test_line_rules(spark):
     checked = ingest.with_violations(ingest.distinct_with_copies(df), "prior_lines")
     report = ingest.ingest_report("prior_lines", checked).first()
     assert tuple(report) == ("prior_lines", 4, 0, 2, 2)
+
+
+def test_csv_files_keep_every_character(spark):
+    # Made-up names that CSV files often damage.
+    names = ['a,"b"', " lead", "trail ", "x\ny", "x\r\ny", "\\", '\\"', "", None, "é😀", '"', '""', "#x", "\t", "null", " "]
+    products = spark.createDataFrame([(i, n, i, None) for i, n in enumerate(names)], schemas.SCHEMAS["products"])
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_csv(products, f"{folder}/products.csv")
+    loaded = read_table(spark, folder, "products", "csv")
+    assert [r.product_name for r in loaded.orderBy("product_id").collect()] == names
+    totals = {r.column_name: r for r in ingest_jobs.control_totals(loaded, "products").collect()}
+    assert totals["product_name"].non_null == len(names) - 1
+    assert totals["product_name"].control_total == sum(len(n) for n in names if n is not None)
+    assert totals["department_id"].control_total is None
