@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from sql_compare import duckdb_result
 
-from basketwise.plans import decision_jobs, validation_jobs
+from basketwise.plans import decision_jobs, model_jobs, validation_jobs
 from basketwise.plans.sql import expected_result_sql
 
 
@@ -76,3 +76,11 @@ def test_cross_validation_covers_every_order(spark, sf001):
     assert folds.orders.sum() == decision_jobs.mean_basket_f1(spark, sf001).first().orders
     assert folds.auc.mean() > 0.5
     assert folds.mean_f1.between(0, 1).all()
+
+
+def test_class_reports_of_the_compared_models(spark, sf001):
+    rows = model_jobs.comparison_class_reports(spark, sf001).toPandas()
+    assert (rows.groupby("model_family").size() == 5).all() and rows.model_family.nunique() == 4
+    cells = rows.set_index(["row_label", "model_family"])
+    assert (cells.support.groupby("row_label").nunique() == 1).all()
+    assert cells.loc["accuracy"].f1.to_dict() == pytest.approx(cells.loc["weighted avg"].recall.to_dict())
