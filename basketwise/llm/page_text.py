@@ -1,10 +1,12 @@
 """Main text of web pages by a tree-structured graphical model over the DOM.
 
-Every element of a page is content or not.  Its own features (tag, cue words in its
+Every block of a page is content or not.  Its own features (tag, cue words in its
 class, id or role, length of its text) speak for one or the other, and so does its
-parent: content mostly holds content.  Messages passed from the leaves to the root and
-back (sum-product) give each element's exact marginal under both, and the text of the
-elements that are likely content is the page's main text.
+parent: content mostly holds content.  Links, emphasis and the like belong to the text
+of the block around them, and list items to their list.  Several links and nothing else
+are a menu, except in an article, where they may be its sources.  Messages passed from the leaves to the root and
+back (sum-product) give each block's exact marginal under both, and the text of the
+blocks that are likely content is the page's main text.
 
 The model is trained from pages that label themselves with <article> or <main>: what
 lies inside is content, except for menus, adverts, forms, comments and the like.
@@ -30,7 +32,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-# A new element of these closes an open element of the same group within its container.
+# A new element of these closes the open elements of the same group within its container.
 CLOSES = {
     **dict.fromkeys("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                     "nav ol p pre section table ul".split(), ("p",)),
@@ -40,7 +42,9 @@ CONTAINERS = frozenset("article aside body div dl footer form header main nav ol
 MAIN_TAGS = frozenset(("article", "main"))
 OTHER_TAGS = frozenset("aside button footer form head header iframe input nav noscript option script select style svg template textarea title".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-NEUTRAL = frozenset(("div", "section", "span", "html", "body", "ul", "ol"))  # they only group others
+LIST_ITEMS = frozenset(("li", "dt", "dd"))
+# They only group others: without cue words, an empty one says nothing.
+NEUTRAL = frozenset("body dd div dl dt html li ol section span table tbody td tfoot th thead tr ul".split())
 # Words in a class, id or role that mark what is around an article, not in it.
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
@@ -53,6 +57,7 @@ MAIN_WORDS = frozenset("article body content entry main post story text".split()
 CLEAR_ODDS, VAGUE_ODDS = 1000.0, 4.0
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+_LINK = re.compile(r"\bhref\s*=", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -62,27 +67,40 @@ class Element:
     tag: str
     parent: int
     words: frozenset[str] = frozenset()
+    in_article: bool = False
     text_length: int = 0
+    links: int = 0
+    link_length: int = 0
 
 
 @dataclass
 class Page:
-    """Elements in page order, and the text runs as (element, block number, text)."""
+    """Elements that are judged, in page order, and the text runs as (element, line number, text)."""
 
     elements: list[Element] = field(default_factory=lambda: [Element("html", -1)])
     runs: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+def _belongs_to_parent(tag: str, words: frozenset[str], parent_tag: str) -> bool:
+    """Whether an element is part of the text around it instead of a block of its own."""
+    if tag in INLINE:  # an advert or a share button may be inline, but not amid a paragraph
+        return parent_tag not in CONTAINERS or not words & OTHER_WORDS
+    return tag in LIST_ITEMS and not words & (OTHER_WORDS | MAIN_WORDS)
+
+
 def parse_page(html: str | None) -> Page:
     """The element tree of a page, however broken: unclosed, crossed and cut-off tags are fine."""
-    page, stack, block, at = Page(), [0], 0, 0
+    page, line, at = Page(), 0, 0
+    stack = [("html", 0, False)]  # open tags, the element that gets their text, whether it is a link's
     html = html or ""
 
     def add_text(end: int) -> None:
         if at < end:
             text = unescape(html[at:end])
-            page.runs.append((stack[-1], block, text))
-            page.elements[stack[-1]].text_length += len(text.strip())
+            _, owner, in_link = stack[-1]
+            page.runs.append((owner, line, text))
+            page.elements[owner].text_length += len(text.strip())
+            page.elements[owner].link_length += len(text.strip()) * in_link
 
     while m := _MARKUP.search(html, at):
         add_text(m.start())
@@ -90,37 +108,48 @@ def parse_page(html: str | None) -> Page:
         if not m[2]:
             continue
         tag = m[2].lower()
-        block += tag not in INLINE
+        line += tag not in INLINE
         if m[1]:
-            if tag in (names := [page.elements[i].tag for i in stack[1:]]):
+            if tag in (names := [name for name, *_ in stack[1:]]):
                 del stack[len(names) - names[::-1].index(tag) :]
             continue
         for depth in range(len(stack) - 1, 0, -1):
-            open_tag = page.elements[stack[depth]].tag
+            open_tag = stack[depth][0]
             if open_tag in CLOSES.get(tag, ()):
                 del stack[depth:]
+            elif open_tag in CONTAINERS:
                 break
-            if open_tag in CONTAINERS:
-                break
+        parent_tag, owner, in_link = stack[-1]
         if tag == "br":
-            page.runs.append((stack[-1], block, " "))
+            page.runs.append((owner, line, " "))
         names = " ".join(next(filter(None, found), "") for found in _NAMES.findall(m[3])) if m[3] else ""
-        page.elements.append(Element(tag, stack[-1], frozenset(w.lower() for w in _WORDS.findall(names))))
+        words = frozenset(w.lower() for w in _WORDS.findall(names))
+        if not _belongs_to_parent(tag, words, parent_tag):
+            other = tag in OTHER_TAGS or words & OTHER_WORDS
+            main = tag in MAIN_TAGS or words & MAIN_WORDS or page.elements[owner].in_article
+            page.elements.append(Element(tag, owner, words, bool(main and not other)))
+            owner = len(page.elements) - 1
+        link = tag == "a" and bool(_LINK.search(m[3]))
+        page.elements[owner].links += link
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}", re.I).search(html, at)
             at = end.start() if end else len(html)
-            stack.append(len(page.elements) - 1)
-        elif tag not in VOID:
-            stack.append(len(page.elements) - 1)
+        if tag not in VOID:
+            stack.append((tag, owner, link or (in_link and tag in INLINE)))
     add_text(len(html))
     return page
 
 
 def features(element: Element) -> tuple[str, ...]:
-    """What an element shows of itself."""
+    """What an element shows of itself; a short text says nothing, as menus and list items both have one."""
     length = "none" if not element.text_length else "short" if element.text_length < 80 else "long"
+    if element.links > 1 and 5 * element.link_length >= 4 * element.text_length and not element.in_article:
+        length = "links"
     words = [name for name, cues in (("other", OTHER_WORDS), ("main", MAIN_WORDS)) if element.words & cues]
-    own = (f"text {length}", f"words {' '.join(words)}")
+    own = () if length == "short" else (f"text {length}",)
+    if element.tag in NEUTRAL and not words:
+        return own if length != "none" else ()
+    own += (f"words {' '.join(words)}",)
     return own if element.tag in NEUTRAL else (*own, f"tag {'heading' if element.tag in HEADINGS else element.tag[:16]}")
 
 
@@ -156,6 +185,8 @@ class ContentModel:
         bound = 1e100
         for i in range(len(elements) - 1, 0, -1):  # children come after their parents
             o = belief[i] = min(max(belief[i], 1 / bound), bound)
+            if elements[i].tag in INLINE:
+                continue  # it says nothing about the block around it
             up[i] = (o * a + 1 - a) / (o * b + 1 - b)
             belief[elements[i].parent] *= up[i]
             belief[elements[i].parent] = min(max(belief[elements[i].parent], 1 / bound), bound)
@@ -190,7 +221,7 @@ def train_model(pages: DataFrame, html_col: str = "html") -> ContentModel:
     )
     known = {r.feature: (r.content, r.n - r.content) for r in totals.orderBy(F.desc("n"), "feature").limit(5_000).collect()}
     seeds = {f"tag {t}": (9, 1) for t in MAIN_TAGS} | {f"tag {t}": (1, 9) for t in OTHER_TAGS}
-    seeds |= {"words other": (1, 9), "words main other": (1, 9), "words other main": (1, 9), "words main": (19, 1)}
+    seeds |= {"words other": (1, 9), "words main other": (1, 9), "words other main": (1, 9), "words main": (19, 1), "text links": (1, 19)}
     sums = [1 + sum(v[k] for f, v in known.items() if f.startswith("tag ")) for k in (0, 1)]
     odds = {}
     for f in known.keys() | seeds.keys():

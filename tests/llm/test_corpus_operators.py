@@ -171,6 +171,27 @@ def test_page_text(spark):
     assert texts[20:] == ["A\nB", "", "", "cut &am"]
 
 
+def test_page_text_keeps_links_and_lists(spark):
+    link, long = "<a href='/x'>more</a>", "This sentence goes on until it is a long one. " * 3
+    menu = f"<nav><ul>{f'<li>{link}</li>' * 6}</ul></nav>"
+    bodies = [
+        f"<article><p>{long}{link} {link} {link} and {link} {link}.</p></article>",
+        f"<article><p>{long}</p><ul><li>One</li><li>Two {link}<ul><li>Three</ul></ul><ol>{f'<li>{long}</li>' * 5}</ol></article>",
+        f"<article><p>{long}</p><ul>{f'<li>{link}</li>' * 3}</ul><table><tr><td>a<td>b<tr><td>c</table></article>",
+        f"<ul>{f'<li>{link}</li>' * 6}</ul>{f'<p>{long}</p>' * 4}<ul><li>One<li>Two</ul>",
+        f"<article><a class=share href='/s'>Share</a><p>{long}</p></article>",
+    ]
+    trained = [f"{menu}<article><h1>Head</h1><p>{long}</p></article>"] * 50
+    pages = spark.createDataFrame([(i, menu + b) for i, b in enumerate(bodies)], "page_id long, html string")
+    model = page_text.train_model(spark.createDataFrame([(h,) for h in trained], "html string"))
+    texts = [r.text.split("\n") for r in page_text.extract_text(pages, model).orderBy("page_id").collect()]
+    line = long.strip()
+    assert texts == [
+        [f"{line} more more more and more more."], [line, "One", "Two more", "Three", *[line] * 5],
+        [line, "more", "more", "more", "a", "b", "c"], [*[line] * 4, "One", "Two"], [line],
+    ]
+
+
 def test_components(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 440)]
