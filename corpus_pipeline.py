@@ -26,8 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in missing languages."""
-    named = identify_languages(docs, learn_profiles(docs), lang_out="__lang", score_out="__likeness")
+    """Drop documents in no recognisable language; fill in missing languages.
+
+    If no document has a language to learn from, only texts without letters are dropped.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    named = identify_languages(docs, profiles, lang_out="__lang", score_out="__likeness")
     known = named.filter(F.col("__lang") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns)
 

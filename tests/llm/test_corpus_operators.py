@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketwise.llm import (
     bpe_table,
     chat_format,
@@ -92,6 +93,12 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = table(spark, ["the cat and the dog", "漢字", "12 34 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang) for r in kept] == [(0, None), (1, None)]
+
+
 def test_toxicity(spark):
     rng = random.Random(3)
     plain = "river stone garden window market letter winter candle forest bridge".split()
