@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by pat
 checked (address parts, Luhn digit, number of digits); these spans always count.
 
 Other identifiers (account numbers, access tokens) have no such rule.  Every long word
-with a digit is a candidate, and three labelers vote on it or abstain: one looks at its
-form, one at cue words before it (a gazetteer), one at the signs around it.
+with a digit is a candidate, and so are shorter words, groups of digits and passwords
+with a digit if a cue word stands before them.  Three labelers vote on each or abstain:
+one looks at its form, one at cue words before it (a gazetteer), one at the signs around it.
 Expectation-maximisation on the counts of vote patterns estimates how reliable each
 labeler is and how likely each pattern is personal data.  These soft labels train the
 final span classifier, a naive Bayes model over the candidates' features.  Patterns and
@@ -30,10 +31,22 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12,}+"
 KINDS = (*PATTERNS, "number", "token")
 CUE_WORDS = ("account", "api", "card", "iban", "id", "key", "pass", "passport", "password", "secret", "ssn", "token")
-CONTEXT_CHARS = 24
+FILLERS = "number|no|nr|code|is|was"  # may stand between a cue word and its identifier
+CONTEXT_CHARS = 33
+LONG = 12  # a word of this length needs no cue word to be a candidate
+_DATE = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![A-Za-z0-9_-])"
+_FILLER = rf"(?:[^A-Za-z0-9]{{1,4}}(?i:{FILLERS}))?"
+# The cue words are looked for only before words with a digit, which are few.
+_CUED = rf"(?<=(?<![A-Za-z])(?i:{'|'.join(CUE_WORDS)}){_FILLER}{_FILLER}[^A-Za-z0-9]{{1,4}})(?!{_DATE})"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9_-])"
+_DIGIT_GROUPS = r"(?=[0-9](?:[ -]?[0-9]){5})[0-9]++(?:[ -][0-9]{2,}+)*+(?![A-Za-z0-9_-])"
+_PASSWORD = r"""(?<=(?i:pass|password|secret)["']?(?: is)? ?[:= ] ?["']?)[^\s"'<>,;]{3,63}[^\s"'<>,;.)]"""
+CANDIDATE = (
+    rf"(?<![A-Za-z0-9_-])(?:(?=[^\s0-9]{{0,63}}+[0-9]){_PASSWORD}|(?=[A-Za-z_-]*+[0-9])"
+    rf"(?:{_CUED}(?:{_IBAN}|{_DIGIT_GROUPS})|[A-Za-z0-9_-]{{{LONG},}}+|{_CUED}[A-Za-z0-9_-]{{6,}}+))"
+)
 FEATURES = ("kind", "length_band", "form", "cue", "signs")
 
 
@@ -84,10 +97,10 @@ def _candidate(s: Column) -> Column:
     form = (
         F.when(number, F.when(F.length(found).between(13, 19), 1).otherwise(-1))
         .when(long_hex, 1)
-        .when(digits * 5 < F.length(found), 0)
+        .when((F.length(found) >= LONG) & (digits * 5 < F.length(found)), 0)
         .otherwise(-1)
     )
-    cue = F.when(F.lower(before).rlike(rf"(^|[^a-z])({'|'.join(CUE_WORDS)})[^a-z]*$"), 1).otherwise(-1)
+    cue = F.when(F.lower(before).rlike(rf"(^|[^a-z])({'|'.join(CUE_WORDS)})([^a-z]+({FILLERS})){{0,2}}[^a-z]*$"), 1).otherwise(-1)
     signs = (
         F.when(before.rlike("[=:][ ]*[\"']?$") | before.rlike("[\"']$"), 1)
         .when(before.rlike(r"[/.@#&?]$") | s["after"].rlike(r"^[/@]$"), 0)
