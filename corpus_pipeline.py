@@ -39,9 +39,16 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every near-duplicate group, the one with the smallest id."""
-    first = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of every near-duplicate group, the one with the smallest id.
+
+    Ids may repeat or be null: each row gets a key of its own, written before it is used,
+    since Spark would number the rows anew on every reading.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "near-duplicate-rows")
+    groups = near_duplicate_groups(rows, id_col="__row").join(rows.select("__row", "doc_id"), "__row")
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__row"))
+    first = groups.groupBy("component_id").agg(smallest.alias("first")).select("first.__row")
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -249,6 +249,14 @@ def test_near_duplicates(spark):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+def test_one_row_stays_per_group_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(7, a), (7, a), (3, a + " end"), (None, a), (None, b), (5, c), (5, c), (5, b + " " + c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a + " end"), (None, b), (5, c), (5, b + " " + c)], key=str)
+
+
 def test_encoding_equals_the_library(spark, vocabulary, tokenizer):
     rng = random.Random(7)
     parts = ["the", " ", "  ", "\n", "'s", "é", "漢", "1", "²", "<|endoftext|>", "!!", "x" * 70, "　", "aaaa", "\r\n", "tion"]
