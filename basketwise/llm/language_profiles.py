@@ -22,6 +22,7 @@ from basketwise.llm.corpus import corpus_table, id_fold
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
+LEAST_TEXTS = 50  # fewer texts do not show how far apart those of a language are
 HELD_OUT_FOLD, FOLDS = 2, 4
 
 
@@ -137,6 +138,22 @@ def identify_languages(
     ).drop("__identified")
 
 
+def likeness_limits(
+    labelled: DataFrame, profiles: LanguageProfiles, text_col: str = "text", lang_col: str = "lang"
+) -> dict[str, float]:
+    """The likeness per language below which a text is in none of the profiled languages.
+
+    It is half of what texts with a label typically reach, or less where they scatter
+    widely.  Languages with few such texts share the lowest limit of the others.
+    """
+    texts = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"))
+    scored = identify_languages(texts, profiles, "text", "lang", "score").select("lang", "score").filter("score > 0")
+    spread = scored.groupBy("lang").agg(F.count("*").alias("n"), F.percentile_approx("score", [0.05, 0.5]).alias("q"))
+    limits = {r.lang: min(r.q[1] / 2, r.q[1] - 4 * (r.q[1] - r.q[0])) for r in spread.collect() if r.n >= LEAST_TEXTS}
+    lowest = min(limits.values(), default=0.0)
+    return {lang: limits.get(lang, lowest) for lang in profiles.languages}
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned without the held-out quarter."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketwise.llm.bpe_table import default_vocabulary, read_vocabulary
 from basketwise.llm.corpus import corpus_table
 from basketwise.llm.curve_packing import pack_documents
-from basketwise.llm.language_profiles import UNDETERMINED, identify_languages, learn_profiles
+from basketwise.llm.language_profiles import UNDETERMINED, identify_languages, learn_profiles, likeness_limits
 from basketwise.llm.near_duplicates import near_duplicate_groups
 from basketwise.llm.personal_data import find_personal_data, masked
 from basketwise.llm.quality_rules import good_documents
@@ -34,7 +34,8 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if not profiles.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     named = identify_languages(docs, profiles, lang_out="__lang", score_out="__likeness")
-    known = named.filter(F.col("__lang") != UNDETERMINED)
+    limits = F.create_map(*(F.lit(x) for pair in likeness_limits(docs, profiles).items() for x in pair))
+    known = named.filter((F.col("__lang") != UNDETERMINED) & (F.col("__likeness") >= limits[F.col("__lang")]))
     return known.withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns)
 
 

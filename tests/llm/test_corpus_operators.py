@@ -99,6 +99,17 @@ def test_texts_stay_if_no_language_is_known(spark):
     assert [(r.doc_id, r.lang) for r in kept] == [(0, None), (1, None)]
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    words = {"en": "the cat and the dog with this house", "de": "der hund und die katze mit dem haus"}
+    rng = random.Random(9)
+    clean = [(lang, " ".join(rng.choices(w.split(), k=60))) for lang, w in words.items() for _ in range(60)]
+    letters = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))  # made-up noise
+    rows = [*clean, (None, clean[0][1]), (None, letters), (None, "это было в том городе где мы жили " * 8)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()}
+    assert kept == {i: lang or "en" for i, (lang, _) in enumerate(rows[:121])}
+
+
 def test_toxicity(spark):
     rng = random.Random(3)
     plain = "river stone garden window market letter winter candle forest bridge".split()
