@@ -253,7 +253,8 @@ def near_vectors(
     model = fit_quantizer(unit_rows(sample), max(1, min(MOST_LISTS, int(size**0.5))), min_cosine)
 
     placed = materialize(_placed(classes, model), "vector-codes")
-    links = materialize(_links(placed, _candidates(placed, model, min_cosine), min_cosine), "vector-links")
+    wanted = materialize(_candidates(placed, model, min_cosine), "vector-candidates")
+    links = materialize(_links(placed, wanted, min_cosine), "vector-links")
     found = links.groupBy(F.col("a").alias("id")).agg(F.sum("found").alias("found"))
     groups = connected_components(links.select("a", "b")).select(F.col("node").alias("id"), "component")
     known = firsts.join(found, "id", "left").join(groups, "id", "left").select(
