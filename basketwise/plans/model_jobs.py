@@ -13,12 +13,12 @@ import hashlib
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.operators import candidates, decision, metrics, models, scaling
+from basketwise.operators.boosting import BoostedTrees, feature_array, fit_boosted_trees, with_probability
 from basketwise.operators.candidates import LINE_FEATURES, MODEL_FEATURES
 from basketwise.plans.context import BasketData
 from basketwise.plans.decision_jobs import write_submission_with_report
@@ -31,12 +31,6 @@ def _model_home(spark: SparkSession, data_dir: str) -> str:
     return shared_dir(spark, f"models/reorder-{tag}")
 
 
-def _standardized_assembled(df: DataFrame, keep: list[str], label: str | None) -> DataFrame:
-    """The thirteen features standardised by the frame's own statistics, assembled."""
-    std = scaling.standardize(df, list(MODEL_FEATURES), keep=[*keep, *([label] if label else [])])
-    return models.assemble(std, list(MODEL_FEATURES), label, keep=keep)
-
-
 def training_set(d: BasketData) -> tuple[DataFrame, str]:
     """The labelled train candidates, written once, and a fingerprint of their rows."""
     train = materialize(candidates.train_candidates(d.features, d.orders, d.train), "reorder-training-set")
@@ -55,44 +49,44 @@ def in_fixed_layout(df: DataFrame, keys: list[str], rows_per_part: int = 500_000
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
-def fit_on_candidates(train: DataFrame) -> GBTClassificationModel:
-    """The final model, fitted on labelled candidate rows."""
+def fit_on_candidates(train: DataFrame) -> BoostedTrees:
+    """The final model, fitted on labelled candidate rows; nulls stay missing."""
     keys = ["user_id", "product_id"]
-    fit = in_fixed_layout(_standardized_assembled(train, keys, "reordered"), keys).drop(*keys).cache()
+    scaled = scaling.standardize(train, list(MODEL_FEATURES), keep=[*keys, "reordered"])
+    rows = scaled.select(*keys, feature_array(list(MODEL_FEATURES)).alias("features"), F.col("reordered").alias("label"))
+    fit = in_fixed_layout(rows, keys).cache()
     try:
-        return models.fit_reorder_model(fit)
+        return fit_boosted_trees(fit, [models.FINAL_MODEL], models.SEED, sample_by=tuple(keys))[0]
     finally:
         fit.unpersist()
 
 
-def train_reorder_model(
-    d: BasketData, train: DataFrame | None = None, fingerprint: str = ""
-) -> tuple[GBTClassificationModel, str]:
+def train_reorder_model(d: BasketData, train: DataFrame | None = None, fingerprint: str = "") -> tuple[BoostedTrees, str]:
     """Fit the final model on labelled train candidates and save it; returns (model, path)."""
     if train is None:
         train, fingerprint = training_set(d)
     model = fit_on_candidates(train)
-    path = f"{_model_home(d.spark, d.data_dir)}/{fingerprint}/{run_stamp()}"
-    model.write().save(path)
-    return model, path
+    return model, model.save(d.spark, f"{_model_home(d.spark, d.data_dir)}/{fingerprint}/{run_stamp()}")
 
 
-def saved_reorder_model(d: BasketData) -> tuple[GBTClassificationModel, str]:
+def saved_reorder_model(d: BasketData) -> tuple[BoostedTrees, str]:
     """The newest model fitted on exactly these training rows, trained now if there is none."""
     spark = d.spark
     train, fingerprint = training_set(d)
     home = f"{_model_home(spark, d.data_dir)}/{fingerprint}"
     for stamp in reversed(list_dirs(spark, home)):
         path = f"{home}/{stamp}"
-        if exists(spark, f"{path}/data/_SUCCESS"):
-            return GBTClassificationModel.load(path), path
+        if exists(spark, f"{path}/_SUCCESS"):
+            return BoostedTrees.load(spark, path), path
     return train_reorder_model(d, train, fingerprint)
 
 
-def model_scores(model, rows: DataFrame, label: str | None = None) -> DataFrame:
+def model_scores(model: BoostedTrees, rows: DataFrame, label: str | None = None) -> DataFrame:
     """order_id, user_id, product_id and probability ``p`` of candidate rows, with ``label`` where one is named."""
-    assembled = _standardized_assembled(rows, ["order_id", "user_id", "product_id"], label)
-    return models.reorder_probability(model, assembled).drop("features")
+    keys = ["order_id", "user_id", "product_id"]
+    scaled = scaling.standardize(rows, list(MODEL_FEATURES), keep=[*keys, *([label] if label else [])])
+    out = [*keys, *([F.col(label).cast("double").alias("label")] if label else []), "p"]
+    return with_probability(scaled, model, feature_array(list(MODEL_FEATURES))).select(*out)
 
 
 def _scores(d: BasketData, model) -> DataFrame:
@@ -196,24 +190,21 @@ def _save(spark: SparkSession, family: str, model) -> None:
     model.write().save(new_run_dir(spark, f"models/line-level-{family}"))
 
 
-def _grid(spark: SparkSession, data_dir: str, family: str, refit: bool) -> DataFrame:
-    with line_level_data(spark, data_dir) as data:
-        res = models.boosted_grid(family, data.fit_std, data.eval_std)
-        if refit:
-            best = models.best(res).setting
-            learner = models.boosted_model(family, best["num_trees"], best["learning_rate"], best["max_depth"])
-            _save(spark, family, learner.fit(data.fit_std))
-    return models.results_frame(spark, res, GRID_SCHEMA, index_name="grid_index")
-
-
 def grid_boosted_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """72-point boosted-tree grid (first family), scored on the train lines; best setting refitted."""
-    return _grid(spark, data_dir, "boosted_a", refit=True)
+    with line_level_data(spark, data_dir) as data:
+        res = models.boosted_grid(data.fit_std, data.eval_std)
+        best = models.best(res).setting
+        learner = models.boosted_model(best["num_trees"], best["learning_rate"], best["max_depth"])
+        _save(spark, "boosted_a", learner.fit(data.fit_std))
+    return models.results_frame(spark, res, GRID_SCHEMA, index_name="grid_index")
 
 
 def grid_boosted_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    """72-point boosted-tree grid (second family), scored on the train lines."""
-    return _grid(spark, data_dir, "boosted_b", refit=False)
+    """72-point grid of trees grown leaf by leaf with an L1 penalty, scored on the train lines."""
+    with line_level_data(spark, data_dir) as data:
+        res = models.leaf_wise_grid(data.fit_std, data.eval_std)
+    return models.results_frame(spark, res, GRID_SCHEMA, index_name="grid_index")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +239,8 @@ def line_level_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
             "logistic_regression": models.logistic_search(data.fit_std, data.eval_std, data.n_fit),
             "decision_tree": models.tree_search(data.fit_raw, data.eval_raw),
             "random_forest": models.forest_search(data.fit_raw, data.eval_raw),
-            "boosted_a": models.boosted_grid("boosted_a", data.fit_std, data.eval_std),
-            "boosted_b": models.boosted_grid("boosted_b", data.fit_std, data.eval_std),
+            "boosted_a": models.boosted_grid(data.fit_std, data.eval_std),
+            "boosted_b": models.leaf_wise_grid(data.fit_std, data.eval_std),
         }
     rows = []
     for family, res in searches.items():
@@ -270,7 +261,7 @@ def comparison_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             "logistic_regression": (models.best(models.logistic_search(*std, data.n_fit)).model, std),
             "decision_tree": (models.best(models.tree_search(*raw)).model, raw),
             "random_forest": (models.best(models.forest_search(*raw)).model, raw),
-            "boosted_a": (models.boosted_model("boosted_a", 5, 0.1, 6).fit(data.fit_std), std),
+            "boosted_a": (models.boosted_model(5, 0.1, 6).fit(data.fit_std), std),
         }
         reports = []
         for family, (model, (_, evaluation)) in chosen.items():
@@ -282,10 +273,10 @@ def comparison_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the saved final model on its labelled training rows."""
-    model, path = saved_reorder_model(BasketData(spark, data_dir))
     d = BasketData(spark, data_dir)
-    train = candidates.train_candidates(d.features, d.orders, d.train)
-    scored = model.transform(_standardized_assembled(train, [], "reordered"))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    model, path = saved_reorder_model(d)
+    scored = model_scores(model, candidates.train_candidates(d.features, d.orders, d.train), "reordered").cache()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", metricName="areaUnderROC").evaluate(scored)
     rows = scored.count()
+    scored.unpersist()
     return spark.createDataFrame([(path, rows, float(auc))], "model_path string, rows bigint, auc double")
