@@ -67,9 +67,7 @@ def probability_no_reorder(scores: DataFrame) -> DataFrame:
 
 def with_expectations(lists: DataFrame) -> DataFrame:
     """Candidate lists with ``e0``/``e1`` arrays (index = basket size) and the winner."""
-    p_none = F.aggregate("probs", F.lit(1.0), lambda acc, x: acc * (1 - x))
-    # Materialise the arrays in their own projection: they are read several times.
-    exp = lists.withColumn("e", expected_f1_arrays(F.col("probs"), p_none)).select(
+    exp = lists.withColumn("e", expected_f1_arrays(F.col("probs"))).select(
         "*", F.col("e.e0").alias("e0"), F.col("e.e1").alias("e1")
     ).drop("e")
     return exp.withColumn("best", best_choice(F.col("e0"), F.col("e1")))

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.operators.skew import join_spread
 from basketwise.sources.sinks import materialize
 
 # Length of the recency window, in orders counted back from the target.
@@ -253,9 +254,13 @@ def product_values(both: DataFrame) -> DataFrame:
     )
 
 def build_uxp(both: DataFrame) -> DataFrame:
-    """The user-by-product feature table from the pair table, one row per pair bought in a known order."""
+    """The user-by-product feature table from the pair table, one row per pair bought in a known order.
+
+    The product values are written first, so their size is known when the join is planned.
+    """
     pairs = both.filter(F.col("user_id").isNotNull())
-    return pairs.join(product_values(both), "product_id", "left").select(*UXP_COLUMNS)
+    products = materialize(product_values(both), "product_values")
+    return join_spread(pairs, products, "product_id", "buyers", "user_id").select(*UXP_COLUMNS)
 
 
 def _pair_aggregates(known: DataFrame, orders: DataFrame) -> DataFrame:
