@@ -35,8 +35,8 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of the one- to three-letter n-grams of a text.
 
     Letters are lower-cased; everything between words counts as one blank.  A code
-    packs the length and ten bits per letter into 32 bits (letters beyond U+03FF
-    share codes, which only blurs ranks).
+    packs the length and a number from 1 to 1023 per letter into 32 bits (letters beyond
+    U+03FE share numbers, which only blurs ranks); 0 is the blank.
     """
     if not text:
         return np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -46,7 +46,7 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint32), np.empty(0, np.int64)
     keep = letter.copy()
     keep[1:] |= letter[:-1]  # the first character after a word stands for the blank
-    code = np.where(letter, chars & np.uint32(1023), np.uint32(0))[keep]
+    code = np.where(letter, chars % np.uint32(1023) + np.uint32(1), np.uint32(0))[keep]
     code = np.concatenate([np.zeros(1, np.uint32), code, np.zeros(1, np.uint32)])
     ten = np.uint32(10)
     pairs = (code[:-1] << ten) | code[1:]

@@ -92,8 +92,13 @@ def parse_page(html: str | None) -> Page:
     """The element tree of a page, however broken: unclosed, crossed and cut-off tags are fine."""
     page, line, at = Page(), 0, 0
     stack = [("html", 0, False)]  # open tags, the element that gets their text, whether it is a link's
+    is_open: Counter[str] = Counter()  # how many tags of a name are in the stack
     html = html or ""
 
+    def close(depth: int) -> None:
+        is_open.subtract(name for name, *_ in stack[depth:])
+        del stack[depth:]
+
     def add_text(end: int) -> None:
         if at < end:
             text = unescape(html[at:end])
@@ -110,13 +115,14 @@ def parse_page(html: str | None) -> Page:
         tag = m[2].lower()
         line += tag not in INLINE
         if m[1]:
-            if tag in (names := [name for name, *_ in stack[1:]]):
-                del stack[len(names) - names[::-1].index(tag) :]
+            if is_open[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
-        for depth in range(len(stack) - 1, 0, -1):
+        closes = CLOSES.get(tag, ())
+        for depth in range(len(stack) - 1, 0, -1) if any(is_open[name] for name in closes) else ():
             open_tag = stack[depth][0]
-            if open_tag in CLOSES.get(tag, ()):
-                del stack[depth:]
+            if open_tag in closes:
+                close(depth)
             elif open_tag in CONTAINERS:
                 break
         parent_tag, owner, in_link = stack[-1]
@@ -136,6 +142,7 @@ def parse_page(html: str | None) -> Page:
             at = end.start() if end else len(html)
         if tag not in VOID:
             stack.append((tag, owner, link or (in_link and tag in INLINE)))
+            is_open[tag] += 1
     add_text(len(html))
     return page
 

@@ -42,7 +42,7 @@ _FILLER = rf"(?:[^A-Za-z0-9]{{1,4}}(?i:{FILLERS}))?"
 _CUED = rf"(?<=(?<![A-Za-z])(?i:{'|'.join(CUE_WORDS)}){_FILLER}{_FILLER}[^A-Za-z0-9]{{1,4}})(?!{_DATE})"
 _IBAN = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9_-])"
 _DIGIT_GROUPS = r"(?=[0-9](?:[ -]?[0-9]){5})[0-9]++(?:[ -][0-9]{2,}+)*+(?![A-Za-z0-9_-])"
-_PASSWORD = r"""(?<=(?i:pass|password|secret)["']?(?: is)? ?[:= ] ?["']?)[^\s"'<>,;]{3,63}[^\s"'<>,;.)]"""
+_PASSWORD = r"""(?<=(?i:pass|password|secret)["']?(?: is)? ?[:= ] ?["']?)[^\s"'<>,;]{3,}[^\s"'<>,;.)]"""
 CANDIDATE = (
     rf"(?<![A-Za-z0-9_-])(?:(?=[^\s0-9]{{0,63}}+[0-9]){_PASSWORD}|(?=[A-Za-z_-]*+[0-9])"
     rf"(?:{_CUED}(?:{_IBAN}|{_DIGIT_GROUPS})|[A-Za-z0-9_-]{{{LONG},}}+|{_CUED}[A-Za-z0-9_-]{{6,}}+))"
@@ -61,26 +61,31 @@ def _valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
+def _running_sums(values: Column) -> Column:
+    """Sums of the first 1, 2, ... values of an array, by adding it to itself at doubling distances."""
+    n = F.size(values)
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda step: step < n)
+
+    def add(sums: Column, step: Column) -> Column:
+        moved = F.concat(F.array_repeat(F.lit(0), step), F.slice(sums, F.lit(1), F.size(sums) - step))
+        return F.zip_with(sums, moved, lambda a, b: a + b)
+
+    return F.aggregate(steps, values, add)
+
+
 def _located(found: str, gaps: str) -> Column:
     """Matches with start and end (code points, end exclusive) and the text around them.
 
     ``found`` holds the matches, ``gaps`` the texts before, between and after them.
     """
     none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
-    zipped = F.arrays_zip(
-        F.col(found).alias("found"), F.slice(gaps, 1, F.size(found)).alias("before"), F.slice(gaps, 2, F.size(found)).alias("after")
-    )
-
-    def place(done: Column, m: Column) -> Column:
-        start = done["end"] + F.length(m["before"])
-        end = start + F.length(m["found"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), m["found"].alias("found"),
-            F.right(m["before"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(m["after"], F.lit(1)).alias("after"),
-        )
-        return F.struct(end.alias("end"), F.array_append(done["spans"], span).alias("spans"))
-
-    placed = F.aggregate(zipped, F.struct(F.lit(0).alias("end"), none.alias("spans")), place)["spans"]
+    before = F.slice(gaps, 1, F.size(found))
+    ends = _running_sums(F.zip_with(before, found, lambda gap, match: F.length(gap) + F.length(match)))
+    zipped = F.arrays_zip(F.col(found).alias("found"), before.alias("before"), F.slice(gaps, 2, F.size(found)).alias("after"), ends.alias("end"))
+    placed = F.transform(zipped, lambda m: F.struct(
+        (m["end"] - F.length(m["found"])).alias("start"), m["end"].alias("end"), m["found"].alias("found"),
+        F.right(m["before"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(m["after"], F.lit(1)).alias("after"),
+    ))
     return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
