@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwise.operators import features
 from basketwise.sources.clean import clean_orders, dedupe_lines
 from basketwise.sources.readers import RawTables, read_raw
+from basketwise.sources.sinks import write_clustered
 
 
 class BasketData:
@@ -59,3 +60,14 @@ class BasketData:
     @cached_property
     def features(self) -> DataFrame:
         return features.fill_features(self.uxp)
+
+    def stored_by_order(self, buckets: int = 512) -> BasketData:
+        """The same data with its cleaned orders and lines written once in buckets of order_id.
+
+        Worth it when several jobs follow: none of them shuffles the lines to join them with
+        their orders or to group them by order.
+        """
+        stored = BasketData(self.spark, self.data_dir, raw=self.raw)
+        for table in ("orders", "prior", "train"):
+            setattr(stored, table, write_clustered(getattr(self, table), "order_id", buckets, f"{table}-by-order"))
+        return stored

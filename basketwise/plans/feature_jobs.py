@@ -21,7 +21,16 @@ def lines_with_orders_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     appears once with null product fields.  Both sides are clustered by
     order_id, so the join is a co-partitioned sort-merge join.
     """
-    d = BasketData(spark, data_dir)
+    return _outer_lines(BasketData(spark, data_dir))
+
+
+def stored_lines_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same join on orders and lines stored in buckets of order_id: it shuffles neither side."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _outer_lines(BasketData(spark, data_dir).stored_by_order(buckets))
+
+
+def _outer_lines(d: BasketData) -> DataFrame:
     return d.orders.join(d.prior, "order_id", "full").select(
         "order_id",
         "user_id",
