@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import duckdb
 import pytest
 from sql_compare import duckdb_result
 
+from basketwise.operators import models
 from basketwise.plans import decision_jobs, model_jobs, validation_jobs
 from basketwise.plans.sql import expected_result_sql
 
@@ -70,7 +72,8 @@ def test_basket_rules(spark, sf001):
     assert got["last_basket"].mean_f1 == pytest.approx(want.mean_f1)
 
 
-def test_cross_validation_covers_every_order(spark, sf001):
+def test_cross_validation_covers_every_order(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "FINAL_MODEL", replace(models.FINAL_MODEL, rounds=6))  # the promises hold for any model
     folds = validation_jobs.cross_validated_basket_f1(spark, sf001).toPandas()
     assert sorted(folds.fold) == [0, 1, 2]
     assert folds.orders.sum() == decision_jobs.mean_basket_f1(spark, sf001).first().orders
