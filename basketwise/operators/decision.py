@@ -35,15 +35,17 @@ def decision_partitions(spark) -> int:
     return max(configured, 4 * spark.sparkContext.defaultParallelism)
 
 
-def candidate_lists(scores: DataFrame) -> DataFrame:
+def candidate_lists(scores: DataFrame, chance: str = "p") -> DataFrame:
     """One row per order: product_ids and probs sorted by p desc, then product_id asc.
 
+    ``probs`` holds the column ``chance``, which must not fall where p rises.
+
     Scores are hash-partitioned by order_id into :func:`decision_partitions`
     partitions; the per-order aggregation reuses that partitioning, so this is
     the step's only shuffle, and the expected-F1 work downstream spreads over
     every core.
     """
-    ranked = F.array_sort(F.collect_list(F.struct((-F.col("p")).alias("neg_p"), F.col("product_id"))))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("p")).alias("neg_p"), "product_id", F.col(chance).alias("chance"))))
     return (
         scores.repartition(decision_partitions(scores.sparkSession), "order_id")
         .groupBy("order_id")
@@ -51,7 +53,7 @@ def candidate_lists(scores: DataFrame) -> DataFrame:
         .select(
             "order_id",
             F.transform("c", lambda x: x["product_id"]).alias("product_ids"),
-            F.transform("c", lambda x: -x["neg_p"]).alias("probs"),
+            F.transform("c", lambda x: x["chance"]).alias("probs"),
             F.size("c").alias("n_candidates"),
         )
     )
@@ -96,12 +98,13 @@ def best_basket_size(lists: DataFrame) -> DataFrame:
     )
 
 
-def choose_baskets(scores: DataFrame) -> DataFrame:
+def choose_baskets(scores: DataFrame, chance: str = "p") -> DataFrame:
     """Per order with candidates: the chosen basket as ``products`` and as an id array.
 
-    ``with_none`` tells whether the winning choice includes the token None.
+    ``with_none`` tells whether the winning choice includes the token None, ``expected_f1``
+    what it is worth.  Candidates rank by p and count with their ``chance``.
     """
-    chosen = with_expectations(candidate_lists(scores))
+    chosen = with_expectations(candidate_lists(scores, chance))
     k = F.col("best.k")
     return chosen.select(
         "order_id",
@@ -109,10 +112,12 @@ def choose_baskets(scores: DataFrame) -> DataFrame:
         F.slice("product_ids", 1, F.greatest(k, F.lit(1))).alias("_ids"),
         k.alias("k"),
         F.col("best.with_none").alias("with_none"),
+        F.col("best.expected_f1").alias("expected_f1"),
     ).select(
         "order_id",
         "products",
         "with_none",
+        "expected_f1",
         F.when(F.col("k") == 0, F.array().cast("array<bigint>")).otherwise(F.col("_ids")).alias("basket"),
     )
 

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketwise.operators import candidates, scaling
+from basketwise.operators import candidates, drift, scaling
 from basketwise.operators.candidates import MODEL_FEATURES
 from basketwise.plans.context import BasketData
 from basketwise.sources import sinks
@@ -105,3 +105,10 @@ def minmax_train_set(spark: SparkSession, data_dir: str) -> DataFrame:
     df = train_candidates_labelled(spark, data_dir)
     return scaling.minmax_scale(df, list(MODEL_FEATURES), keep=["user_id", "product_id", "reordered"])
 
+
+
+def candidate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature: how its distribution differs between train and test candidates."""
+    d = BasketData(spark, data_dir)
+    train = candidates.train_candidates(d.features, d.orders, d.train)
+    return drift.distribution_gaps(train, candidates.scoring_candidates(d.features, d.orders), list(MODEL_FEATURES))

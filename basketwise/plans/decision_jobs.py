@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.functions.scoring import stand_in_probability
-from basketwise.operators import candidates, decision, metrics
+from basketwise.operators import calibration, candidates, decision, metrics
 from basketwise.plans.context import BasketData
 from basketwise.sources import sinks
 from basketwise.sources.workspace import new_run_dir
@@ -82,6 +82,26 @@ def fixed_scorer_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_submission_with_report(spark, d, sub, "fixed_scorer_submission")
 
 
+def calibrated_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets of the test orders from chances that the train orders confirm.
+
+    The stand-in scores only rank candidates; how often a candidate of some score is really
+    reordered is learnt from the train orders and saved as ``chances``.  Writes the submission
+    like :func:`fixed_scorer_submission` and returns it with its expected F1.
+    """
+    d = BasketData(spark, data_dir)
+    p = F.round(stand_in_probability(), 12).alias("p")
+    train = candidates.train_candidates(d.features, d.orders, d.train).select(p, F.col("reordered").alias("label"))
+    chances = sinks.materialize(calibration.learnt_chances(train), "chances")
+    test = candidates.scoring_candidates(d.features, d.orders).select("order_id", "product_id", p)
+    scored = test.withColumn("chance", calibration.chance_of("p", chances))
+    baskets = sinks.materialize(
+        decision.choose_baskets(scored, "chance").select("order_id", "products", "expected_f1"), "calibrated-baskets"
+    )
+    write_submission_with_report(spark, d, baskets, "calibrated_submission")
+    return baskets
+
+
 def write_submission_with_report(spark: SparkSession, d: BasketData, sub: DataFrame, job: str) -> DataFrame:
     """Write a submission and the list of test orders it misses; return the submission."""
     run = new_run_dir(spark, job)

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.operators import ingest
+from basketwise.operators.order_lines import repaired_lines
+from basketwise.plans.context import BasketData
 from basketwise.sources import sinks
+from basketwise.sources.clean import LINE_COLUMNS
 from basketwise.sources.readers import read_raw
 from basketwise.sources.sinks import materialize
 from basketwise.sources.workspace import new_run_dir
@@ -74,3 +77,24 @@ def load_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
     loaded = read_raw(spark, csv_dir, "csv").by_name()
     totals = [control_totals(materialize(table, f"loaded-{name}"), name) for name, table in loaded.items()]
     return reduce(DataFrame.unionByName, totals)
+
+
+def repaired_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write consistent copies of both line tables; return all their lines, corrected ones marked.
+
+    The copies have the raw tables' names and columns.  Lines of unknown orders are set aside
+    as ``unknown_orders``.
+    """
+    return repair_lines(BasketData(spark, data_dir), new_run_dir(spark, "repaired-order-lines"))
+
+
+def repair_lines(d: BasketData, out_dir: str) -> DataFrame:
+    """As :func:`repaired_order_lines`, from the tables of ``d`` into the new folder ``out_dir``."""
+    tables = {"prior_lines": d.raw.prior_lines, "train_lines": d.raw.train_lines}
+    lines = reduce(DataFrame.unionByName, (t.withColumn("line_table", F.lit(name)) for name, t in tables.items()))
+    repaired = materialize(repaired_lines(d.orders, lines), "repaired-lines")
+    for name in tables:
+        sinks.write_parquet(repaired.filter(F.col("line_table") == name).select(*LINE_COLUMNS), f"{out_dir}/{name}.parquet")
+    unknown = lines.join(d.orders.select("order_id"), "order_id", "left_anti")
+    sinks.write_parquet(unknown, f"{out_dir}/unknown_orders.parquet")
+    return repaired
