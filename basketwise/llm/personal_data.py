@@ -16,6 +16,7 @@ features have few values, so the driver only sees a small table of counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ KINDS = (*PATTERNS, "number", "token")
 CUE_WORDS = ("account", "api", "card", "iban", "id", "key", "pass", "passport", "password", "secret", "ssn", "token")
 FILLERS = "number|no|nr|code|is|was"  # may stand between a cue word and its identifier
 CONTEXT_CHARS = 33
+BLOCK_CHARS = 1_000
 LONG = 12  # a word of this length needs no cue word to be a candidate
 _DATE = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![A-Za-z0-9_-])"
 _FILLER = rf"(?:[^A-Za-z0-9]{{1,4}}(?i:{FILLERS}))?"
@@ -61,16 +63,24 @@ def _valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
-def _running_sums(values: Column) -> Column:
-    """Sums of the first 1, 2, ... values of an array, by adding it to itself at doubling distances."""
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The first 1, 2, ... values of an array (0 or more each) combined, for instance their sums.
+
+    The array is combined with itself at doubling distances, so no array grows value by value.
+    """
     n = F.size(values)
     steps = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda step: step < n)
 
-    def add(sums: Column, step: Column) -> Column:
-        moved = F.concat(F.array_repeat(F.lit(0), step), F.slice(sums, F.lit(1), F.size(sums) - step))
-        return F.zip_with(sums, moved, lambda a, b: a + b)
+    def double(done: Column, step: Column) -> Column:
+        moved = F.concat(F.array_repeat(F.lit(0), step), F.slice(done, F.lit(1), F.size(done) - step))
+        return F.zip_with(done, moved, combine)
+
+    return F.aggregate(steps, values, double)
 
-    return F.aggregate(steps, values, add)
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _located(found: str, gaps: str) -> Column:
@@ -80,7 +90,7 @@ def _located(found: str, gaps: str) -> Column:
     """
     none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
     before = F.slice(gaps, 1, F.size(found))
-    ends = _running_sums(F.zip_with(before, found, lambda gap, match: F.length(gap) + F.length(match)))
+    ends = _running(F.zip_with(before, found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
     zipped = F.arrays_zip(F.col(found).alias("found"), before.alias("before"), F.slice(gaps, 2, F.size(found)).alias("after"), ends.alias("end"))
     placed = F.transform(zipped, lambda m: F.struct(
         (m["end"] - F.length(m["found"])).alias("start"), m["end"].alias("end"), m["found"].alias("found"),
@@ -205,20 +215,30 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", keep: list[str]
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; overlapping spans as one."""
+    """``text`` with every span replaced by its kind in angle brackets; overlapping spans as one.
+
+    The text is cut into blocks first, so that a passage is taken from its own blocks and not
+    looked for from the start of the text.
+    """
     names = F.array(*(F.lit(f"<{k.upper()}>") for k in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def replace(done: Column, s: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] >= done["at"], F.struct(
-            s["end"].alias("at"), F.concat(done["parts"], F.array(gap, F.get(names, s["kind"]))).alias("parts")
-        )).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["parts"].alias("parts")))
+    def from_blocks(blocks: Column) -> Column:
+        def passage(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK_CHARS).cast("int")
+            count = F.floor(end / BLOCK_CHARS).cast("int") - first + 1
+            return F.substr(F.array_join(F.slice(blocks, first + 1, count), ""), start - first * BLOCK_CHARS + 1, end - start)
 
-    whole = F.aggregate(
-        spans, start, replace, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1))
-    )
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+        def replaced(reached: Column) -> Column:
+            before = F.concat(F.array(F.lit(0)), F.slice(reached, F.lit(1), F.size(reached) - 1))
+            parts = F.zip_with(spans, before, lambda s, at: F.when(
+                s["start"] >= at, F.concat(passage(at, s["start"]), F.get(names, s["kind"]))
+            ).otherwise(F.lit("")))
+            return F.concat(F.array_join(parts, ""), passage(F.element_at(reached, -1), F.length(text)))
+
+        return _let(_running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), replaced)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _let(blocks, from_blocks)).otherwise(text)
 
 
 def spans_as_text(spans: Column) -> Column:
