@@ -49,11 +49,11 @@ def in_fixed_layout(df: DataFrame, keys: list[str], rows_per_part: int = 500_000
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
-def fit_on_candidates(train: DataFrame) -> BoostedTrees:
+def fit_on_candidates(train: DataFrame, features: tuple[str, ...] = tuple(MODEL_FEATURES)) -> BoostedTrees:
     """The final model, fitted on labelled candidate rows; nulls stay missing."""
     keys = ["user_id", "product_id"]
-    scaled = scaling.standardize(train, list(MODEL_FEATURES), keep=[*keys, "reordered"])
-    rows = scaled.select(*keys, feature_array(list(MODEL_FEATURES)).alias("features"), F.col("reordered").alias("label"))
+    scaled = scaling.standardize(train, list(features), keep=[*keys, "reordered"])
+    rows = scaled.select(*keys, feature_array(list(features)).alias("features"), F.col("reordered").alias("label"))
     fit = in_fixed_layout(rows, keys).cache()
     try:
         return fit_boosted_trees(fit, [models.FINAL_MODEL], models.SEED, sample_by=tuple(keys))[0]
@@ -81,12 +81,17 @@ def saved_reorder_model(d: BasketData) -> tuple[BoostedTrees, str]:
     return train_reorder_model(d, train, fingerprint)
 
 
-def model_scores(model: BoostedTrees, rows: DataFrame, label: str | None = None) -> DataFrame:
-    """order_id, user_id, product_id and probability ``p`` of candidate rows, with ``label`` where one is named."""
+def model_scores(
+    model: BoostedTrees, rows: DataFrame, label: str | None = None, features: tuple[str, ...] = tuple(MODEL_FEATURES)
+) -> DataFrame:
+    """order_id, user_id, product_id and probability ``p`` of candidate rows, with ``label`` where one is named.
+
+    ``features`` are those that the model was fitted on.
+    """
     keys = ["order_id", "user_id", "product_id"]
-    scaled = scaling.standardize(rows, list(MODEL_FEATURES), keep=[*keys, *([label] if label else [])])
+    scaled = scaling.standardize(rows, list(features), keep=[*keys, *([label] if label else [])])
     out = [*keys, *([F.col(label).cast("double").alias("label")] if label else []), "p"]
-    return with_probability(scaled, model, feature_array(list(MODEL_FEATURES))).select(*out)
+    return with_probability(scaled, model, feature_array(list(features))).select(*out)
 
 
 def _scores(d: BasketData, model) -> DataFrame:
