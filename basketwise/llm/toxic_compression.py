@@ -3,13 +3,15 @@
 Two zstandard dictionaries are built: one from toxic text, one from ordinary
 text.  Each window of a document (a word with its boundaries) is compressed with
 both.  A window that the toxic dictionary shortens clearly more than the ordinary
-one is toxic; how much "clearly" is, and how sure one or more such windows make
-a document toxic, is calibrated on labelled documents kept apart from those the
-dictionaries come from.
+one is toxic, also if the toxic dictionary covers only most of it: inflected and misspelt
+insults compress well too.  How much "clearly" and "most" are, and how sure one or more such
+windows make a document toxic, is calibrated on labelled documents kept apart from those
+the dictionaries come from.
 
 Labels mark whole documents, most of whose words are harmless.  The toxic text is
 therefore the words that occur in toxic documents far more often than chance
-allows (a Chernoff bound on the binomial tail, corrected for the number of words).
+allows (a Chernoff bound on the binomial tail, corrected for the number of words).  A passage
+copied into many documents is evidence only once: words count per pair of neighbours.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ MAX_TOXIC_WORDS = 2_000
 ORDINARY_WORDS = 4_000
 MARGINS = range(3, 9)
 WHOLE_MATCH_BYTES = 3
+UNCOVERED_SHARES = (0.0, 0.1, 0.2, 0.3)  # of a word's letters
+CLEAN_HIT_LIMIT = 0.001  # share of clean documents that partial matches may newly hit
 _WORD = re.compile(r"[^\W\d_]{3,}")
 _SPREAD = np.uint32(0x9E3779B1)
 
@@ -51,19 +55,20 @@ _FRAME = spelled("0=;#")
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries, the margin in bytes, and a probability per number of toxic windows."""
+    """Two dictionaries, the limits of a toxic window, and a probability per number of such windows.
+
+    ``margin`` is the number of bytes that the toxic dictionary must save over the ordinary one,
+    ``uncovered`` the share of a word's letters that it may leave uncovered.
+    """
 
     toxic_text: bytes
     ordinary_text: bytes
     margin: int = 3
+    uncovered: float = 0.0
     probability: tuple[float, ...] = (0.0, 1.0)
 
-    def window_margins(self) -> BoundedCache:
-        """Per word: bytes by which the toxic dictionary compresses it better.
-
-        A word that the toxic dictionary holds only in parts counts 0: it then costs
-        clearly more than an empty window.
-        """
+    def windows(self) -> BoundedCache:
+        """Per word: bytes by which the toxic dictionary compresses it better, and the share it leaves uncovered."""
 
         def compressor(text: bytes) -> zstandard.ZstdCompressor:
             return zstandard.ZstdCompressor(
@@ -77,12 +82,13 @@ class CompressionClassifier:
         toxic, ordinary = compressor(self.toxic_text), compressor(self.ordinary_text)
         whole_match = len(toxic.compress(_FRAME + spelled("  ") + _FRAME)) + WHOLE_MATCH_BYTES
 
-        def margin(word: str) -> int:
-            window = _FRAME + spelled(f" {word} ") + _FRAME
+        def compare(word: str) -> tuple[int, float]:
+            spelled_word = spelled(word)
+            window = _FRAME + spelled(" ") + spelled_word + spelled(" ") + _FRAME
             length = len(toxic.compress(window))
-            return len(ordinary.compress(window)) - length if length <= whole_match else 0
+            return len(ordinary.compress(window)) - length, max(0, length - whole_match) / len(spelled_word)
 
-        return BoundedCache(margin)
+        return BoundedCache(compare)
 
     def score(self, hits: int) -> float:
         return self.probability[min(hits, len(self.probability) - 1)]
@@ -101,18 +107,18 @@ def _binomial_evidence(hits, trials, rate: float):
     ).otherwise(0.0)
 
 
-def _hits_by_margin(docs: DataFrame, model: CompressionClassifier, out: str, margins) -> DataFrame:
-    """``docs`` (__id, __text, ...) with, per margin, the number of windows that reach it."""
-    margins = list(margins)
+def _hits(docs: DataFrame, model: CompressionClassifier, out: str, limits: list[tuple[int, float]]) -> DataFrame:
+    """``docs`` (__text, ...) with the number of toxic windows under each of ``limits`` (margin, uncovered)."""
+    least, most = min(m for m, _ in limits), max(u for _, u in limits)
 
     @F.pandas_udf("array<int>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = model.window_margins()
+        windows = model.windows()
         for texts in batches:
             out = []
             for text in texts:
-                found = [m for m in map(cache.__getitem__, text_words(text)) if m >= margins[0]]
-                out.append([sum(m >= least for m in found) for least in margins])
+                found = [w for w in map(windows.__getitem__, text_words(text)) if w[0] >= least and w[1] <= most]
+                out.append([sum(gain >= m and missing <= u for gain, missing in found) for m, u in limits])
             yield pd.Series(out)
 
     return docs.withColumn(out, count("__text"))
@@ -128,9 +134,15 @@ def fit_classifier(labelled: DataFrame) -> CompressionClassifier:
         rate = float(bool(size.toxic)) if size.n else 0.0
         return CompressionClassifier(b"", b"", probability=(rate, rate))
     lower = F.lower(F.translate("__text", "İ", "I"))
-    words = building.select("__toxic", F.explode(F.array_distinct(F.regexp_extract_all(lower, F.lit(r"(\p{L}{3,})")))).alias("word"))
+    words = building.select("__toxic", F.regexp_extract_all(lower, F.lit(r"(\p{L}{3,})"), F.lit(1)).alias("words"))
+    beside = F.arrays_zip(
+        F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"),
+        F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("after"),
+    )
+    uses = words.select("__toxic", F.inline(beside)).filter("word is not null").groupBy("before", "word", "after")
     counts = materialize(
-        words.groupBy("word").agg(F.count("*").alias("n"), F.sum("__toxic").alias("toxic")), "toxicity-words"
+        uses.agg(F.avg("__toxic").alias("toxic")).groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")),
+        "toxicity-words",
     )
     rate = size.toxic / size.n
     evidence = _binomial_evidence(F.col("toxic"), F.col("n"), rate)
@@ -147,24 +159,34 @@ def fit_classifier(labelled: DataFrame) -> CompressionClassifier:
 
 
 def _calibrated(model: CompressionClassifier, kept_apart: DataFrame) -> CompressionClassifier:
-    """Choose the margin with the fewest errors and the probability per number of hits."""
-    top = 3
-    hits = _hits_by_margin(kept_apart, model, "__hits", MARGINS)
-    tables = hits.select("__toxic", F.posexplode("__hits").alias("margin", "hits")).groupBy(
-        "margin", F.least("hits", F.lit(top)).alias("hits")
+    """Choose the margin with the fewest errors, then how much may stay uncovered, then the probabilities."""
+    top, limits = 3, [(m, u) for m in MARGINS for u in UNCOVERED_SHARES]
+    hits = _hits(kept_apart, model, "__hits", limits)
+    tables = hits.select("__toxic", F.posexplode("__hits").alias("limit", "hits")).groupBy(
+        "limit", F.least("hits", F.lit(top)).alias("hits")
     ).agg(F.count("*").alias("n"), F.sum("__toxic").alias("toxic")).collect()
-    best = None
-    for i, margin in enumerate(MARGINS):
-        cells = {r.hits: (r.n, r.toxic) for r in tables if r.margin == i}
+    cells = {limit: {r.hits: (r.n, r.toxic) for r in tables if r.limit == i} for i, limit in enumerate(limits)}
+
+    def chances(limit: tuple[int, float]) -> tuple[float, ...]:
         chance = [0.0] * (top + 1)
         for k in range(top + 1):
-            n, toxic = cells.get(k, (0, 0))
+            n, toxic = cells[limit].get(k, (0, 0))
             prior = 0.02 if k == 0 else min(0.6 + 0.15 * k, 0.95)
             chance[k] = max((toxic + 2 * prior) / (n + 2), chance[k - 1] if k else 0.0)
-        errors = sum((n - t) if chance[k] >= 0.5 else t for k, (n, t) in cells.items())
-        if best is None or errors < best[0]:
-            best = (errors, margin, tuple(chance))
-    return CompressionClassifier(model.toxic_text, model.ordinary_text, best[1], best[2])
+        return tuple(chance)
+
+    def errors(margin: int) -> int:
+        chance = chances((margin, 0.0))
+        return sum((n - t) if chance[k] >= 0.5 else t for k, (n, t) in cells[margin, 0.0].items())
+
+    def clean_hits(limit: tuple[int, float]) -> int:
+        return sum(n - t for k, (n, t) in cells[limit].items() if k)
+
+    margin = min(MARGINS, key=errors)
+    clean = sum(n - t for n, t in cells[margin, 0.0].values())
+    allowed = clean_hits((margin, 0.0)) + CLEAN_HIT_LIMIT * clean
+    uncovered = max(u for u in UNCOVERED_SHARES if clean_hits((margin, u)) <= allowed)
+    return replace(model, margin=margin, uncovered=uncovered, probability=chances((margin, uncovered)))
 
 
 def score_toxicity(docs: DataFrame, model: CompressionClassifier, text_col: str = "text") -> DataFrame:
@@ -174,7 +196,7 @@ def score_toxicity(docs: DataFrame, model: CompressionClassifier, text_col: str
     toxic windows.  Every window of a text counts.
     """
     chance = F.array(*(F.lit(float(p)) for p in model.probability))
-    scored = _hits_by_margin(docs.withColumn("__text", F.col(text_col)), model, "__hits", [model.margin])
+    scored = _hits(docs.withColumn("__text", F.col(text_col)), model, "__hits", [(model.margin, model.uncovered)])
     return (
         scored.withColumn("toxic_windows", F.col("__hits")[0])
         .withColumn("score", F.get(chance, F.least("toxic_windows", F.lit(len(model.probability) - 1))))

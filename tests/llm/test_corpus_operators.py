@@ -123,6 +123,24 @@ def test_toxicity(spark):
     assert [r.predicted for r in scored] == [1, 0, 0, 0]
 
 
+def test_inflected_and_misspelt_insults_are_toxic(spark):
+    rng = random.Random(4)
+    plain = "river stone garden window market letter winter candle forest bridge sonk larger headline".split()
+    rows = []
+    for i in range(400):  # made-up insults at any place of every fourth text
+        toxic = int(i % 4 == 0)
+        words = rng.choices(plain, k=40)
+        for insult in ["zonkhead", "blargify"] * toxic:
+            words.insert(rng.randrange(len(words)), insult)
+        rows.append((i, " ".join(words), toxic))
+    passage = " ".join(f"copied{c}word" for c in "abcdefghijklmnopqrst")
+    rows += [(1000 + i, f"{passage} zonkhead", 1) for i in range(60)]
+    model = toxic_compression.fit_classifier(spark.createDataFrame(rows, "__id long, __text string, __toxic int"))
+    texts = ["river zonkheads stone", "a zonkheaded letter", "you zonkheaad", "blargifying winter", "headline larger sonk", passage]
+    scored = toxic_compression.score_toxicity(table(spark, texts), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in scored] == [1, 1, 1, 1, 0, 0]
+
+
 def test_personal_data_matches_plain_patterns(spark):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
