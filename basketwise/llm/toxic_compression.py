@@ -86,7 +86,10 @@ class CompressionClassifier:
             spelled_word = spelled(word)
             window = _FRAME + spelled(" ") + spelled_word + spelled(" ") + _FRAME
             length = len(toxic.compress(window))
-            return len(ordinary.compress(window)) - length, max(0, length - whole_match) / len(spelled_word)
+            missing = max(0, length - whole_match) / len(spelled_word)
+            if missing > UNCOVERED_SHARES[-1]:  # no limit lets such a window be toxic
+                return 0, missing
+            return len(ordinary.compress(window)) - length, missing
 
         return BoundedCache(compare)
 
