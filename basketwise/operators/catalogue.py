@@ -51,7 +51,7 @@ def department_purchase_share(lines: DataFrame, categorized: DataFrame) -> DataF
 def product_stats(products: DataFrame, categorized: DataFrame) -> DataFrame:
     """Reorder ratio and mean cart position of each product with a known buyer and a category.
 
-    ``products`` has one row per product (see :func:`basketwise.operators.features.product_values`).
+    ``products`` has one row per product (see :func:`basketwise.operators.features.product_line_rates`).
     """
     return products.filter("buyers > 0").join(categorized, "product_id").select(*STATS_COLUMNS)
 

@@ -20,7 +20,7 @@ def _categorized(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     d = BasketData(spark, data_dir)
     cats = catalogue.categorize_products(d.raw.products, d.raw.aisles, d.raw.departments)
-    return catalogue.product_stats(features.product_values(d.pair_table), cats)
+    return catalogue.product_stats(features.product_line_rates(d.orders, d.prior), cats)
 
 
 def categorized_products(spark: SparkSession, data_dir: str) -> DataFrame:
