@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from basketwise.operators import features
-from basketwise.plans import catalogue_jobs
+from basketwise.operators import features, models
+from basketwise.plans import catalogue_jobs, model_jobs
 from basketwise.plans.context import BasketData
 
 
@@ -15,3 +15,14 @@ def test_product_statistics_need_no_customer_pairs(spark, sf001, monkeypatch):
     assert rows
     for r in rows:
         assert (r.reorder_ratio, r.mean_add_to_cart_order) == want[r.product_id][3:5]
+
+
+def test_a_converged_regression_is_fitted_once(spark, sf001, monkeypatch):
+    fits, fitted = [], models.fitted
+    monkeypatch.setattr(models, "fitted", lambda setting, *rest: fits.append(setting) or fitted(setting, *rest))
+    with model_jobs.line_level_data(spark, sf001) as data:
+        results = models.logistic_search(data.fit_std, data.eval_std, data.n_fit)
+        limits = [r.setting["max_iter"] for r in results]
+        assert limits == list(models.LOGISTIC_ITERATIONS) and fits == [{"max_iter": limits[0]}]
+        alone = models.logistic_model(limits[-1], data.n_fit).fit(data.fit_std)
+    assert alone.coefficients == results[-1].model.coefficients
