@@ -26,3 +26,10 @@ def test_a_converged_regression_is_fitted_once(spark, sf001, monkeypatch):
         assert limits == list(models.LOGISTIC_ITERATIONS) and fits == [{"max_iter": limits[0]}]
         alone = models.logistic_model(limits[-1], data.n_fit).fit(data.fit_std)
     assert alone.coefficients == results[-1].model.coefficients
+
+
+def test_searches_hold_only_the_frames_they_read(spark, sf001):
+    with model_jobs.line_level_data(spark, sf001) as data:
+        assert data.fit_raw.count() > 0
+        assert len(data.held) == 1 and data.fit_raw.storageLevel.useMemory
+    assert not data.fit_raw.storageLevel.useMemory
