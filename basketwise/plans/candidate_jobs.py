@@ -96,13 +96,13 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_train_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen features of the labelled train candidates standardised by the frame itself."""
-    df = train_candidates_labelled(spark, data_dir)
+    df = sinks.materialize(train_candidates_labelled(spark, data_dir), "train-set")  # read twice: limits, then rows
     return scaling.standardize(df, list(MODEL_FEATURES), keep=["user_id", "product_id", "reordered"])
 
 
 def minmax_train_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen features of the labelled train candidates rescaled to [0, 1]."""
-    df = train_candidates_labelled(spark, data_dir)
+    df = sinks.materialize(train_candidates_labelled(spark, data_dir), "train-set")  # read twice: limits, then rows
     return scaling.minmax_scale(df, list(MODEL_FEATURES), keep=["user_id", "product_id", "reordered"])
 
 

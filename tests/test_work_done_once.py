@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketwise.operators import features, models
-from basketwise.plans import catalogue_jobs, model_jobs
+from basketwise.plans import candidate_jobs, catalogue_jobs, model_jobs
 from basketwise.plans.context import BasketData
 
 
@@ -33,3 +35,9 @@ def test_searches_hold_only_the_frames_they_read(spark, sf001):
         assert data.fit_raw.count() > 0
         assert len(data.held) == 1 and data.fit_raw.storageLevel.useMemory
     assert not data.fit_raw.storageLevel.useMemory
+
+
+@pytest.mark.parametrize("job", [candidate_jobs.standardized_train_set, candidate_jobs.minmax_train_set])
+def test_scaled_sets_join_their_rows_once(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # the one with the limits
