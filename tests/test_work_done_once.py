@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from basketwise.operators import features, models
+from basketwise.operators import candidates, features, models
+from basketwise.operators.boosting import BoostedTrees
 from basketwise.plans import candidate_jobs, catalogue_jobs, model_jobs
 from basketwise.plans.context import BasketData
+from basketwise.sources.workspace import shared_dir
 
 
 def test_product_statistics_need_no_customer_pairs(spark, sf001, monkeypatch):
@@ -41,3 +43,13 @@ def test_searches_hold_only_the_frames_they_read(spark, sf001):
 def test_scaled_sets_join_their_rows_once(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1  # the one with the limits
+
+
+def test_auc_is_taken_on_the_rows_of_the_fit(spark, sf001, monkeypatch):
+    built, whole = [], candidates.train_candidates
+    monkeypatch.setattr(candidates, "train_candidates", lambda *tables: built.append(1) or whole(*tables))
+    monkeypatch.setattr(model_jobs, "fit_on_candidates", lambda rows: BoostedTrees(0.0, []))
+    monkeypatch.setattr(model_jobs, "_model_home", lambda session, data_dir: shared_dir(session, "models/without-trees"))
+    report = model_jobs.reorder_model_auc(spark, sf001).first()
+    assert len(built) == 1
+    assert report["rows"] == candidate_jobs.train_candidates_labelled(spark, sf001).count()
