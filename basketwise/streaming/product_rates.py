@@ -3,9 +3,10 @@
 A product's statistics run over its distinct lines, where each (order_id,
 product_id) pair counts once with the values of its row of smallest non-null
 cart position.  A better row for a pair may arrive in a later batch (a late
-original after its re-add), so a pair's contribution can change: the
-stateful step keeps, per order, each product's current row and emits deltas
--- the old contribution retracted, the new one added -- per product.
+original after its re-add), so a pair's contribution can change: the stream
+keeps the lines of each order in its state (:mod:`basketwise.streaming.order_state`),
+and a changed order yields deltas -- the old contribution retracted, the new one
+added -- per product.
 
 Each micro-batch then folds its deltas, summed per product, into the
 product table: a small table (one row per product) written as a new
@@ -15,99 +16,42 @@ it, so replays produce the same version and never double a line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketwise.sources.schemas import ORDER_LINES
 from basketwise.sources.sinks import write_parquet
 from basketwise.sources.workspace import exists, list_dirs, run_stamp
+from basketwise.streaming.order_state import changed_orders, state_on_disk
 
-# Stored per order: its products with their winning cart position and
-# reordered flag (-1 standing for null).  An order holds at most a basket's
-# worth of products, so the state per key stays small.
-ORDER_STATE = "products array<long>, carts array<int>, flags array<int>"
-DELTAS = (
-    "product_id long, line_count long, reordered_sum long, reordered_n long, cart_sum long, cart_n long"
-)
 SUMS = ["line_count", "reordered_sum", "reordered_n", "cart_sum", "cart_n"]
-NULL = -1
-
+NULL = 2**31 - 1  # a missing value ranks behind all others
+FLAGS = 2**32
 
-def _wins(new: tuple[int, int], old: tuple[int, int]) -> bool:
-    """True when row ``new`` replaces ``old``: a non-null, smaller cart position wins."""
-    if new[0] == NULL:
-        return False
-    if old[0] == NULL or new[0] < old[0]:
-        return True
-    if new[0] == old[0] and old[1] == NULL and new[1] != NULL:
-        return False
-    return new[0] == old[0] and new[1] != NULL and (old[1] == NULL or new[1] < old[1])
 
+def line_rank() -> Column:
+    """Cart position and reordered flag in one number, which is smallest for the row of a pair that counts."""
+    cart, flag = (F.coalesce(F.col(c), F.lit(NULL)).cast("long") for c in ("add_to_cart_order", "reordered"))
+    return cart * FLAGS + flag
 
-def _fill(v) -> int:
-    return NULL if v is None or v != v else int(v)
 
-
-def _contribution(row: tuple[int, int], sign: int) -> tuple[int, int, int, int]:
-    cart, flag = row
-    return (
-        sign * (flag if flag != NULL else 0),
-        sign * (flag != NULL),
-        sign * (cart if cart != NULL else 0),
-        sign * (cart != NULL),
-    )
+def _contribution(rank: Column) -> list[Column]:
+    """What a pair with this winning row adds to each of ``SUMS``; nothing if there is none."""
+    cart, flag = F.shiftright(rank, 32), rank.bitwiseAND(FLAGS - 1)
+    values = [F.lit(1)]
+    for value in (flag, cart):
+        values += [F.when(value != NULL, value).otherwise(0), (value != NULL).cast("long")]
+    return [F.when(rank.isNull(), 0).otherwise(v).cast("long") for v in values]
 
 
-def fold_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge one order's new lines into its winning rows; emit per-product deltas."""
-    if state.exists:
-        products, carts, flags = state.get
-        best = {int(p): (int(c), int(f)) for p, c, f in zip(products, carts, flags)}
-    else:
-        best = {}
-    # the winner among the new rows of each product
-    incoming: dict[int, tuple[int, int]] = {}
-    for pdf in batches:
-        for p, c, f in zip(
-            pdf["product_id"].tolist(), pdf["add_to_cart_order"].tolist(), pdf["reordered"].tolist()
-        ):
-            row = (_fill(c), _fill(f))
-            p = int(p)
-            if p not in incoming or _wins(row, incoming[p]) or (
-                row[0] == NULL and incoming[p][0] == NULL and row[1] != NULL
-                and (incoming[p][1] == NULL or row[1] < incoming[p][1])
-            ):
-                incoming[p] = row
-    out = {c: [] for c in ["product_id", *SUMS]}
-    for p, row in incoming.items():
-        old = best.get(p)
-        if old is None:
-            delta, lines = _contribution(row, +1), 1
-        elif _wins(row, old):
-            gain, loss = _contribution(row, +1), _contribution(old, -1)
-            delta, lines = tuple(a + b for a, b in zip(gain, loss)), 0
-        else:
-            continue
-        best[p] = row
-        out["product_id"].append(p)
-        out["line_count"].append(lines)
-        for name, v in zip(SUMS[1:], delta):
-            out[name].append(int(v))
-    if out["product_id"]:
-        keys = sorted(best)
-        state.update((keys, [best[k][0] for k in keys], [best[k][1] for k in keys]))
-    yield pd.DataFrame(out, columns=["product_id", *SUMS], dtype="int64")
-
-
-def delta_stream(lines: DataFrame) -> DataFrame:
-    """Per-product deltas of a streaming line table, from state kept per order."""
-    return lines.groupBy("order_id").applyInPandasWithState(
-        fold_order, DELTAS, ORDER_STATE, "append", GroupStateTimeout.NoTimeout
+def product_deltas(changed: DataFrame) -> DataFrame:
+    """Per-product deltas of the orders that a batch changed."""
+    lines = changed.select("order_id", "now", F.inline("lines"))
+    pairs = lines.groupBy("order_id", "product_id").agg(
+        F.min("rank").alias("new"), F.min(F.when(F.col("at") != F.col("now"), F.col("rank"))).alias("old")
     )
+    both = zip(SUMS, _contribution(F.col("new")), _contribution(F.col("old")))
+    return pairs.select("product_id", *((new - old).alias(name) for name, new, old in both))
 
 
 def _versions(spark: SparkSession, output: str) -> list[tuple[int, str]]:
@@ -155,14 +99,15 @@ def run_product_rates(
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     lines = reader.parquet(source).filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    query = (
-        delta_stream(lines)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: fold_batch(spark, df, batch_id, output))
+    stream = (
+        changed_orders(lines, "product_id", line_rank().alias("rank"))
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: fold_batch(spark, product_deltas(df), batch_id, output))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = stream.start()
     query.awaitTermination()
 
 

@@ -104,3 +104,20 @@ def test_pair_counts_and_product_rates_restart(spark, sf001):
         assert g.line_count == w.line_count
         for c in ("reorder_ratio", "mean_add_to_cart_order"):
             assert (g[c] is None and w[c] is None) or abs(g[c] - w[c]) < 1e-9, (p, c)
+
+
+def _streamed(run, spark, batches, *args):
+    """Run a stream over lines that arrive in ``batches``; returns its output and checkpoint folders."""
+    feed, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="streams-")
+    schema = "order_id long, product_id long, add_to_cart_order int, reordered int"
+    for i, rows in enumerate(batches):
+        _single_file(spark.createDataFrame(rows, schema), feed, f"feed-{i:03d}.parquet")
+        run(spark, feed, *args, f"{root}/out", f"{root}/ck", files_per_batch=1)
+    return f"{root}/out", f"{root}/ck"
+
+
+def test_product_rates_do_not_depend_on_the_order_of_arrival(spark):
+    rows = [(1, 10, None, 1), (1, 10, None, 0), (2, 10, 5, None), (2, 10, 2, 1), (3, 10, 4, 0)]
+    for batches in ([[row] for row in rows], [[row] for row in reversed(rows)], [rows]):
+        out, _ = _streamed(product_rates.run_product_rates, spark, batches)
+        assert _rows(product_rates.current_product_rates(spark, out)) == [(10, 3, 1 / 3, 3.0)]
