@@ -116,6 +116,14 @@ def _streamed(run, spark, batches, *args):
     return f"{root}/out", f"{root}/ck"
 
 
+def test_pair_counts_keep_one_state_row_per_order(spark):
+    orders = spark.createDataFrame([(1, 7), (2, 7)], "order_id long, user_id long")
+    batches = [[(1, 10, 1, 0), (1, 11, 2, 0), (2, 10, 1, 1)], [(1, 10, 1, 0), (1, 12, 3, 0), (3, 10, 1, 0)]]
+    out, checkpoint = _streamed(pair_counts.run_pair_counts, spark, batches, orders)
+    assert _rows(pair_counts.current_pair_counts(spark, out)) == [(7, 10, 2), (7, 11, 1), (7, 12, 1)]
+    assert spark.read.format("statestore").load(checkpoint).count() == 3
+
+
 def test_product_rates_do_not_depend_on_the_order_of_arrival(spark):
     rows = [(1, 10, None, 1), (1, 10, None, 0), (2, 10, 5, None), (2, 10, 2, 1), (3, 10, 4, 0)]
     for batches in ([[row] for row in rows], [[row] for row in reversed(rows)], [rows]):
