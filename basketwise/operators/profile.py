@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.operators.quantiles import exact_quantiles
+from basketwise.sources.layout import dealt
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -251,13 +252,17 @@ def reordered_flag_check(tagged_lines: DataFrame) -> DataFrame:
     )
 
 
-def order_sequence_check(orders: DataFrame) -> DataFrame:
-    """Users whose orders are not numbered 1..n with exactly one target, the last."""
+def order_sequence_check(orders: DataFrame, parts: int | None = None) -> DataFrame:
+    """Users whose orders are not numbered 1..n with exactly one target, the last.
+
+    Orders are dealt by user once, into ``parts``.  A user's ids and numbers are gathered as sets
+    there, since two distinct counts would copy every order and shuffle the copies twice.
+    """
     target = F.col("eval_set").isin("train", "test")
-    per_user = orders.groupBy("user_id").agg(
-        F.count_distinct("order_id").alias("n_orders"),
+    per_user = dealt(orders.select("user_id", "order_id", "order_number", "eval_set"), "user_id", parts).groupBy("user_id").agg(
+        F.size(F.collect_set("order_id")).cast("long").alias("n_orders"),
         F.max("order_number").cast("int").alias("max_order_number"),
-        F.count_distinct("order_number").alias("n_numbers"),
+        F.size(F.collect_set("order_number")).cast("long").alias("n_numbers"),
         F.count_if(target).alias("n_targets"),
         F.max(F.when(target, F.col("order_number"))).alias("_last_target"),
     )

@@ -82,7 +82,8 @@ def reordered_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose history is not numbered 1..n with one target order last."""
-    return profile.order_sequence_check(BasketData(spark, data_dir).orders)
+    d = BasketData(spark, data_dir)
+    return profile.order_sequence_check(d.orders, d.parts)
 
 
 def null_profile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
