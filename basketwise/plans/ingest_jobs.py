@@ -92,7 +92,7 @@ def repair_lines(d: BasketData, out_dir: str) -> DataFrame:
     """As :func:`repaired_order_lines`, from the tables of ``d`` into the new folder ``out_dir``."""
     tables = {"prior_lines": d.raw.prior_lines, "train_lines": d.raw.train_lines}
     lines = reduce(DataFrame.unionByName, (t.withColumn("line_table", F.lit(name)) for name, t in tables.items()))
-    repaired = materialize(repaired_lines(d.orders, lines), "repaired-lines")
+    repaired = materialize(repaired_lines(d.orders, lines, d.parts), "repaired-lines")
     for name in tables:
         sinks.write_parquet(repaired.filter(F.col("line_table") == name).select(*LINE_COLUMNS), f"{out_dir}/{name}.parquet")
     unknown = lines.join(d.orders.select("order_id"), "order_id", "left_anti")
